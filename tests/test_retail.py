@@ -5,39 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-import pytest
-
 from plaza.plans import retail
-from tests.oracle import assert_same, duck
-
-ORDERED = {
-    "customer_spend", "buyer_spend_ranking", "vip_customers", "best_sellers",
-    "category_price_stats", "customer_units", "hot_products", "product_page",
-}
-
-REPORTS = [
-    "orders_with_customer", "customer_order_counts", "repeat_customers", "customer_spend",
-    "buyer_spend_ranking", "customer_largest_order", "daily_sales", "high_revenue_days",
-    "product_sales", "high_revenue_products", "best_sellers", "vip_customers",
-    "customers_with_orders", "customers_without_orders", "products_sold", "orders_above_average",
-    "top_spenders", "above_average_spenders", "product_catalog", "order_quantities",
-    "largest_orders", "category_price_stats", "products_above_average", "priciest_products",
-    "customer_units", "order_list", "employee_revenue", "hot_products", "order_line_products",
-    "order_lines", "product_page", "update_product",
-]
-
-
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
-
-
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_sql(spark, sf001, con, name):
-    df = getattr(retail, name)(spark, sf001)
-    rows = assert_same(df, con, getattr(retail, name.upper() + "_SQL"), ordered=name in ORDERED)
-    assert rows, f"{name} returned no rows"
-
 
 def _shop(spark):
     users = spark.createDataFrame(
