@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -102,20 +101,6 @@ def accept_on_two_keys(candidates: DataFrame, key_a: str, key_b: str, order: str
     return accepted
 
 
-def _fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Exact sequential stock fold of one product's remaining lines (sorted by order)."""
-    pdf = pdf.sort_values("_order")
-    left = int(pdf["_left"].iloc[0])
-    flags = []
-    for qty in pdf["_qty"].astype("int64"):
-        if qty <= left:
-            left -= qty
-            flags.append(True)
-        else:
-            flags.append(False)
-    return pd.DataFrame({"_order": pdf["_order"].to_numpy(), "_ok": flags})
-
-
 def fold_capacity(
     lines: DataFrame,
     key: str,
@@ -162,9 +147,21 @@ def fold_capacity(
         if pending.isEmpty():
             break
     else:
-        decided.append(
-            pending.groupBy(key).applyInPandas(_fold_group, schema="_order long, _ok boolean")
-        )
+
+        def fold_group(pdf):
+            """Exact sequential fold of one key's remaining lines (sorted by order)."""
+            import pandas as pd
+
+            pdf = pdf.sort_values("_order")
+            left = int(pdf["_left"].iloc[0])
+            flags = []
+            for amount in pdf["_qty"].astype("int64"):
+                fits = amount <= left
+                left -= amount if fits else 0
+                flags.append(bool(fits))
+            return pd.DataFrame({"_order": pdf["_order"].to_numpy(), "_ok": flags})
+
+        decided.append(pending.groupBy(key).applyInPandas(fold_group, schema="_order long, _ok boolean"))
     out = decided[0]
     for part in decided[1:]:
         out = out.unionByName(part)
