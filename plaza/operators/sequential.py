@@ -78,9 +78,17 @@ def accept_on_two_keys(candidates: DataFrame, key_a: str, key_b: str, order: str
     is the earliest on both of its keys (nothing earlier can still block it),
     then drops the requests those block. Returns the accepted rows.
     """
-    remaining = candidates.select(order, key_a, key_b)
-    accepted: DataFrame | None = None
+    rows = candidates.select(order, key_a, key_b)
+    count_a = rows.groupBy(key_a).agg(F.count(F.lit(1)).alias("_na"))
+    count_b = rows.groupBy(key_b).agg(F.count(F.lit(1)).alias("_nb"))
+    counted = rows.join(count_a, key_a).join(count_b, key_b)
+    # A request alone on both keys can neither be blocked nor block anyone.
+    alone = counted.where((F.col("_na") == 1) & (F.col("_nb") == 1)).select(order, key_a, key_b)
+    remaining = cut_lineage(counted.where((F.col("_na") > 1) | (F.col("_nb") > 1)).select(order, key_a, key_b))
+    accepted: DataFrame = alone
     for _ in range(max_rounds):
+        if remaining.isEmpty():
+            break
         first_a = remaining.groupBy(key_a).agg(F.min(order).alias("_fa"))
         first_b = remaining.groupBy(key_b).agg(F.min(order).alias("_fb"))
         winners = cut_lineage(
@@ -88,25 +96,40 @@ def accept_on_two_keys(candidates: DataFrame, key_a: str, key_b: str, order: str
             .where((F.col(order) == F.col("_fa")) & (F.col(order) == F.col("_fb")))
             .select(order, key_a, key_b)
         )
-        if winners.isEmpty():
-            break
-        accepted = winners if accepted is None else accepted.unionByName(winners)
+        accepted = accepted.unionByName(winners)
         remaining = cut_lineage(
             remaining.join(winners.select(key_a), key_a, "left_anti").join(winners.select(key_b), key_b, "left_anti")
         )
-        if remaining.isEmpty():
-            break
-    if accepted is None:
-        return candidates.limit(0).select(order, key_a, key_b)
     return accepted
 
 
+def _fold_groups(pending: DataFrame, key: str) -> DataFrame:
+    """Exact sequential fold per key in pandas; callers bound each key's row count."""
+
+    def fold_group(pdf):
+        import pandas as pd
+
+        pdf = pdf.sort_values("_order")
+        left = int(pdf["_left"].iloc[0])
+        flags = []
+        for amount in pdf["_qty"].astype("int64"):
+            fits = amount <= left
+            left -= amount if fits else 0
+            flags.append(bool(fits))
+        return pd.DataFrame({"_order": pdf["_order"].to_numpy(), "_ok": flags})
+
+    return pending.select(key, "_order", "_qty", "_left").groupBy(key).applyInPandas(
+        fold_group, schema="_order long, _ok boolean"
+    )
+
+
 def fold_capacity(
     lines: DataFrame,
     key: str,
     order: str,
     qty: str,
     start: str,
+    max_group: int = 100_000,
     exact_rounds: int = 64,
 ) -> DataFrame:
     """Accept each line whose quantity fits in what is left of its key's budget; a refused line takes nothing.
@@ -114,16 +137,33 @@ def fold_capacity(
     ``lines`` carries the key, a unique ``order``, a positive ``qty`` and the
     key's starting budget in ``start``. Returns ``(order, accepted)``.
 
-    Each round: lines larger than the budget left are refused (it only
-    shrinks); a distributed running sum accepts the prefix that fits; the first
-    line past it is refused and the budget shrinks by the prefix. Lines after
-    it go to the next round. After ``exact_rounds`` rounds any keys still
-    open are finished by an exact per-key fold in pandas (rarely reached:
-    every round refuses at least one line of each open key).
+    Keys whose whole demand fits are accepted outright. Keys with at most
+    ``max_group`` lines (a counted bound) are folded exactly, one pandas task
+    per key. Larger keys - a best seller holding a third of all lines - go
+    through distributed rounds: lines larger than the budget left are refused
+    (it only shrinks); a running sum split over many tasks accepts the prefix
+    that fits; the first line past it is refused and the budget shrinks by the
+    prefix; the lines after it make the next round. Every round refuses at
+    least one line of each open key; after ``exact_rounds`` rounds what is left
+    is folded per key.
     """
-    pending = lines.select(key, F.col(order).alias("_order"), F.col(qty).cast("bigint").alias("_qty"), F.col(start).cast("bigint").alias("_left"))
-    decided: list[DataFrame] = []
+    rows = lines.select(key, F.col(order).alias("_order"), F.col(qty).cast("bigint").alias("_qty"), F.col(start).cast("bigint").alias("_left"))
+    stats = rows.groupBy(key).agg(
+        F.sum("_qty").alias("_demand"), F.min("_left").alias("_budget"), F.count(F.lit(1)).alias("_lines")
+    )
+    stats = cut_lineage(stats)
+    fits_all = stats.where(F.col("_demand") <= F.col("_budget")).select(key)
+    contested = stats.where(F.col("_demand") > F.col("_budget"))
+    small = contested.where(F.col("_lines") <= max_group).select(key)
+    large = contested.where(F.col("_lines") > max_group).select(key)
+    decided: list[DataFrame] = [
+        rows.join(fits_all, key, "left_semi").select("_order", F.lit(True).alias("_ok")),
+        _fold_groups(rows.join(small, key, "left_semi"), key),
+    ]
+    pending = rows.join(large, key, "left_semi")
     for _ in range(exact_rounds):
+        if pending.isEmpty():
+            break
         too_big = pending.where(F.col("_qty") > F.col("_left"))
         fits = pending.where(F.col("_qty") <= F.col("_left"))
         summed = running_sum(fits, [key], "_order", "_qty", "_cum")
@@ -144,24 +184,8 @@ def fold_capacity(
             .select(key, "_order", "_qty", (F.col("_left") - F.coalesce("_used", F.lit(0))).alias("_left"))
         )
         pending = cut_lineage(rest)
-        if pending.isEmpty():
-            break
     else:
-
-        def fold_group(pdf):
-            """Exact sequential fold of one key's remaining lines (sorted by order)."""
-            import pandas as pd
-
-            pdf = pdf.sort_values("_order")
-            left = int(pdf["_left"].iloc[0])
-            flags = []
-            for amount in pdf["_qty"].astype("int64"):
-                fits = amount <= left
-                left -= amount if fits else 0
-                flags.append(bool(fits))
-            return pd.DataFrame({"_order": pdf["_order"].to_numpy(), "_ok": flags})
-
-        decided.append(pending.groupBy(key).applyInPandas(fold_group, schema="_order long, _ok boolean"))
+        decided.append(_fold_groups(pending, key))
     out = decided[0]
     for part in decided[1:]:
         out = out.unionByName(part)
