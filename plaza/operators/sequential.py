@@ -12,9 +12,9 @@ running sums instead of a loop over rows:
 * **capacity** - a request takes part of a per-key budget and a refused one
   takes nothing (stock); solved by rounds of distributed running sums.
 
-Every round is a distributed job; lineage is cut with a reliable checkpoint
-in the session's shared checkpoint folder so long fixpoints stay cheap and
-survive executor loss.
+Every round is a distributed job whose result is cut from its lineage with a
+reliable checkpoint in the session's shared checkpoint folder, so a long
+fixpoint stays cheap to plan and an executor loss recomputes one round.
 """
 
 from __future__ import annotations
@@ -29,6 +29,11 @@ from plaza.operators.ids import default_buckets, range_bucket
 from plaza.session import cut_lineage
 
 
+def _settle(df: DataFrame, round_no: int) -> DataFrame:
+    """Materialise one round of a fixpoint and start a new lineage from it."""
+    return cut_lineage(df)
+
+
 def first_in_group(df: DataFrame, keys: Sequence[str], order: str = "seq", flag: str = "is_first") -> DataFrame:
     """Add ``flag``: true for the row with the smallest ``order`` in its group of ``keys``.
 
@@ -84,21 +89,23 @@ def accept_on_two_keys(candidates: DataFrame, key_a: str, key_b: str, order: str
     counted = rows.join(count_a, key_a).join(count_b, key_b)
     # A request alone on both keys can neither be blocked nor block anyone.
     alone = counted.where((F.col("_na") == 1) & (F.col("_nb") == 1)).select(order, key_a, key_b)
-    remaining = cut_lineage(counted.where((F.col("_na") > 1) | (F.col("_nb") > 1)).select(order, key_a, key_b))
+    remaining = _settle(counted.where((F.col("_na") > 1) | (F.col("_nb") > 1)).select(order, key_a, key_b), 1)
     accepted: DataFrame = alone
-    for _ in range(max_rounds):
+    for round_no in range(2, max_rounds + 2):
         if remaining.isEmpty():
             break
         first_a = remaining.groupBy(key_a).agg(F.min(order).alias("_fa"))
         first_b = remaining.groupBy(key_b).agg(F.min(order).alias("_fb"))
-        winners = cut_lineage(
+        winners = _settle(
             remaining.join(first_a, key_a).join(first_b, key_b)
             .where((F.col(order) == F.col("_fa")) & (F.col(order) == F.col("_fb")))
-            .select(order, key_a, key_b)
+            .select(order, key_a, key_b),
+            round_no,
         )
         accepted = accepted.unionByName(winners)
-        remaining = cut_lineage(
-            remaining.join(winners.select(key_a), key_a, "left_anti").join(winners.select(key_b), key_b, "left_anti")
+        remaining = _settle(
+            remaining.join(winners.select(key_a), key_a, "left_anti").join(winners.select(key_b), key_b, "left_anti"),
+            round_no,
         )
     return accepted
 
@@ -151,7 +158,7 @@ def fold_capacity(
     stats = rows.groupBy(key).agg(
         F.sum("_qty").alias("_demand"), F.min("_left").alias("_budget"), F.count(F.lit(1)).alias("_lines")
     )
-    stats = cut_lineage(stats)
+    stats = _settle(stats, 1)
     fits_all = stats.where(F.col("_demand") <= F.col("_budget")).select(key)
     contested = stats.where(F.col("_demand") > F.col("_budget"))
     small = contested.where(F.col("_lines") <= max_group).select(key)
@@ -161,7 +168,7 @@ def fold_capacity(
         _fold_groups(rows.join(small, key, "left_semi"), key),
     ]
     pending = rows.join(large, key, "left_semi")
-    for _ in range(exact_rounds):
+    for round_no in range(2, exact_rounds + 2):
         if pending.isEmpty():
             break
         too_big = pending.where(F.col("_qty") > F.col("_left"))
@@ -177,13 +184,13 @@ def fold_capacity(
             .unionByName(taken.select("_order", F.lit(True).alias("_ok")))
             .unionByName(marked.where(F.col("_order") == F.col("_stop")).select("_order", F.lit(False).alias("_ok")))
         )
-        decided.append(cut_lineage(round_done))
+        decided.append(_settle(round_done, round_no))
         rest = (
             marked.where(F.col("_order") > F.col("_stop"))
             .join(used, key, "left")
             .select(key, "_order", "_qty", (F.col("_left") - F.coalesce("_used", F.lit(0))).alias("_left"))
         )
-        pending = cut_lineage(rest)
+        pending = _settle(rest, round_no)
     else:
         decided.append(_fold_groups(pending, key))
     out = decided[0]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from plaza.functions.text import folded
 from plaza.operators.sequential import accept_on_two_keys, first_in_group
 from plaza.plans.orders import first_reason, flag_known, next_ids, outcomes, requests_of
+from plaza.session import cut_lineage
 from plaza.sources.catalog import Source, open_tables
 from plaza.sources.sinks import write_tables
 
@@ -79,7 +80,7 @@ def _new_users(decided: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _run_accounts(t, kind: str, static_reason, output: str | None, log: bool) -> DataFrame:
     reqs = _with_taken_flags(t, requests_of(t, kind).select("seq", "requested_at", "name", "email"))
-    decided = _decide_accounts(t, reqs, static_reason)
+    decided = cut_lineage(_decide_accounts(t, reqs, static_reason))
     ids = next_ids(decided.where(F.col("reason").isNull()).select("seq"), t.users, "user_id", "user_id")
     result = outcomes(decided.join(ids, "seq", "left"), "user_id")
     if output is not None:
@@ -130,7 +131,7 @@ def erase_users(spark: SparkSession, source: Source, output: str | None = None)
     reqs = first_in_group(reqs.where(F.col("_known")), ["user_id"]).unionByName(
         reqs.where(~F.col("_known")).withColumn("is_first", F.lit(False))
     )
-    reqs = reqs.withColumn("reason", F.when(~F.col("is_first"), F.lit("user_not_found")))
+    reqs = cut_lineage(reqs.withColumn("reason", F.when(~F.col("is_first"), F.lit("user_not_found"))))
     erased = reqs.where(F.col("reason").isNull()).select("user_id", F.col("seq").alias("_s"))
 
     def by(col: str, alias: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from plaza.operators.ids import number_by_key
 from plaza.operators.sequential import fold_capacity, running_sum
+from plaza.session import cut_lineage
 from plaza.sources.catalog import Source, open_tables
 from plaza.sources.sinks import write_tables
 
@@ -58,11 +59,13 @@ def next_ids(accepted: DataFrame, existing: DataFrame, id_col: str, name: str) -
 def add_employees(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Add employees (name, position, amount = salary) with revenue 0 and return their ids."""
     t = open_tables(spark, source)
-    reqs = requests_of(t, "add_employee").withColumn(
-        "reason",
-        first_reason(
-            (F.col("name").isNull() | F.col("position").isNull() | F.col("amount").isNull(), "missing_value"),
-        ),
+    reqs = cut_lineage(
+        requests_of(t, "add_employee").withColumn(
+            "reason",
+            first_reason(
+                (F.col("name").isNull() | F.col("position").isNull() | F.col("amount").isNull(), "missing_value"),
+            ),
+        )
     )
     ok = next_ids(reqs.where(F.col("reason").isNull()).select("seq"), t.staff, "employee_id", "employee_id")
     result = outcomes(reqs.join(ok, "seq", "left"), "employee_id")
@@ -113,9 +116,11 @@ def add_order_lines(spark: SparkSession, source: Source, output: str | None = No
     )
     candidates = reqs.where(F.col("own_error").isNull()).join(_stock_of(t), "product_id", "inner")
     fitted = fold_capacity(candidates, "product_id", "seq", "quantity", "stock")
-    decided = reqs.join(fitted, "seq", "left").withColumn(
-        "reason",
-        F.coalesce("own_error", F.when(~F.col("accepted"), F.lit("insufficient_stock"))),
+    decided = cut_lineage(
+        reqs.join(fitted, "seq", "left").withColumn(
+            "reason",
+            F.coalesce("own_error", F.when(~F.col("accepted"), F.lit("insufficient_stock"))),
+        )
     )
     ok = next_ids(decided.where(F.col("reason").isNull()).select("seq"), t.purchase_lines, "line_id", "line_id")
     result = outcomes(decided.drop("accepted").join(ok, "seq", "left"), "line_id")
@@ -183,8 +188,10 @@ def reserve_stock(spark: SparkSession, source: Source, output: str | None = None
         ),
     )
     fitted = fold_capacity(lines.where(F.col("own_error").isNull()), "product_id", "line_id", "quantity", "stock")
-    decided = lines.join(fitted, "line_id", "left").withColumn(
-        "reason", F.coalesce("own_error", F.when(~F.col("accepted"), F.lit("insufficient_stock")))
+    decided = cut_lineage(
+        lines.join(fitted, "line_id", "left").withColumn(
+            "reason", F.coalesce("own_error", F.when(~F.col("accepted"), F.lit("insufficient_stock")))
+        )
     )
     taken = F.when(F.col("reason").isNull(), F.col("quantity")).otherwise(F.lit(0))
     known = running_sum(decided.where(F.col("stock").isNotNull()), ["product_id"], "line_id", taken, "_taken")
