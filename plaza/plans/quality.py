@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaza.operators import quality as q
-from plaza.sources.catalog import Source, open_tables, schema_of
+from plaza.sources.catalog import Source, column_names, open_tables
 from plaza.sources.sinks import write_tables
 
 
 def _columns(name: str) -> list[str]:
-    return [f.name for f in schema_of(name).fields]
+    return column_names(name)
 
 
 def _not_null_rules(name: str, optional: tuple[str, ...] = ()) -> list[q.Rule]:
@@ -218,3 +218,93 @@ SELECT user_id, CAST(pc AS BIGINT) AS post_count, CAST(fc AS BIGINT) AS follower
        OR (following_count IS DISTINCT FROM gc) OR (friend_count IS DISTINCT FROM rc) AS changed
 FROM s
 """
+
+
+# ---------------------------------------------------------------- SQL statements of the validations (DuckDB)
+
+_FOLD = "lower(strip_accents(replace(replace({0}, 'Đ', 'D'), 'đ', 'd')))"
+
+
+def _sql_primary_key(table: str, cols: list[str]) -> str:
+    nulls = " OR ".join(f"{c} IS NULL" for c in cols)
+    return (
+        f"SELECT '{table}' AS table_name, 'primary_key' AS rule, CAST(count(*) AS BIGINT) AS violations FROM "
+        f"(SELECT *, count(*) OVER (PARTITION BY {', '.join(cols)}) AS n FROM {table}) x WHERE {nulls} OR n > 1"
+    )
+
+
+def _sql_unique(table: str, col: str) -> str:
+    return (
+        f"SELECT '{table}', 'unique:{col}', CAST(count(*) AS BIGINT) FROM "
+        f"(SELECT count(*) OVER (PARTITION BY {_FOLD.format(col)}) AS n FROM {table} WHERE {col} IS NOT NULL) x WHERE n > 1"
+    )
+
+
+def _sql_count(table: str, rule: str, predicate: str) -> str:
+    return f"SELECT '{table}', '{rule}', CAST(count(*) AS BIGINT) FROM {table} WHERE {predicate}"
+
+
+def _sql_fk(table: str, col: str, parent: str, parent_col: str) -> str:
+    return _sql_count(
+        table, f"foreign_key:{col}",
+        f"{col} IS NOT NULL AND {col} NOT IN (SELECT {parent_col} FROM {parent} WHERE {parent_col} IS NOT NULL)",
+    )
+
+
+def _sql_not_null(table: str, optional: tuple[str, ...] = ()) -> list[str]:
+    return [_sql_count(table, f"not_null:{c}", f"{c} IS NULL") for c in _columns(table) if c not in optional]
+
+
+VALIDATE_SOCIAL_TABLES_SQL = "\nUNION ALL\n".join(
+    [
+        _sql_primary_key("users", ["user_id"]),
+        _sql_unique("users", "username"),
+        _sql_unique("users", "email"),
+        _sql_count("users", "domain:gender", "gender IS NOT NULL AND gender NOT IN ('male', 'female')"),
+        *[_sql_count("users", f"length:{c}", f"length({c}) > {n}") for c, n in
+          (("username", 50), ("full_name", 100), ("email", 100), ("hometown", 100))],
+        *_sql_not_null("users", ("phone", "birthdate", "hometown")),
+        _sql_primary_key("posts", ["post_id"]),
+        _sql_fk("posts", "user_id", "users", "user_id"),
+        *_sql_not_null("posts"),
+        _sql_primary_key("comments", ["comment_id"]),
+        _sql_fk("comments", "post_id", "posts", "post_id"),
+        _sql_fk("comments", "user_id", "users", "user_id"),
+        *_sql_not_null("comments"),
+        _sql_primary_key("likes", ["post_id", "user_id"]),
+        _sql_fk("likes", "post_id", "posts", "post_id"),
+        _sql_fk("likes", "user_id", "users", "user_id"),
+        *_sql_not_null("likes"),
+        _sql_primary_key("friends", ["user_id", "friend_id"]),
+        _sql_count("friends", "domain:status", "status IS NOT NULL AND lower(status) NOT IN ('pending', 'accepted', 'blocked')"),
+        _sql_fk("friends", "user_id", "users", "user_id"),
+        _sql_fk("friends", "friend_id", "users", "user_id"),
+        *_sql_not_null("friends", ("status",)),
+        _sql_primary_key("messages", ["message_id"]),
+        _sql_fk("messages", "sender_id", "users", "user_id"),
+        _sql_fk("messages", "receiver_id", "users", "user_id"),
+        *_sql_not_null("messages"),
+    ]
+)
+
+VALIDATE_SHOP_TABLES_SQL = "\nUNION ALL\n".join(
+    [
+        _sql_primary_key("products", ["product_id"]),
+        _sql_unique("products", "product_name"),
+        _sql_count("products", "check:price", "NOT coalesce(price > 0, true)"),
+        _sql_count("products", "check:stock", "NOT coalesce(stock >= 0, true)"),
+        *_sql_not_null("products"),
+        _sql_primary_key("staff", ["employee_id"]),
+        *_sql_not_null("staff"),
+        _sql_primary_key("purchases", ["order_id"]),
+        _sql_count("purchases", "domain:status", "status IS NOT NULL AND lower(status) NOT IN ('pending', 'completed', 'cancelled')"),
+        _sql_fk("purchases", "customer_id", "users", "user_id"),
+        _sql_fk("purchases", "employee_id", "staff", "employee_id"),
+        *_sql_not_null("purchases", ("total_amount",)),
+        _sql_primary_key("purchase_lines", ["line_id"]),
+        _sql_count("purchase_lines", "check:quantity", "NOT coalesce(quantity > 0, true)"),
+        _sql_fk("purchase_lines", "order_id", "purchases", "order_id"),
+        _sql_fk("purchase_lines", "product_id", "products", "product_id"),
+        *_sql_not_null("purchase_lines"),
+    ]
+)

@@ -146,3 +146,26 @@ SELECT employee_id, employee_name, CAST(NULL AS VARCHAR) AS email, position, sal
 """
 
 CLUSTER_POSTS_SQL = "SELECT * FROM posts"
+
+
+def _load_sql(table: str, written: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_read, ({written}) AS rows_written"
+    )
+
+
+# Rows read, written and dropped per table for the social load (DuckDB).
+LOAD_SOCIAL_TABLES_SQL = "SELECT table_name, rows_read, rows_written, rows_read - rows_written AS rows_dropped FROM (\n" + "\nUNION ALL\n".join(
+    _load_sql(t, "SELECT count(*) FROM (SELECT DISTINCT post_id, user_id FROM likes) x" if t == "likes"
+              else "SELECT count(*) FROM (SELECT DISTINCT user_id, friend_id FROM friends) x" if t == "friends"
+              else f"SELECT count(*) FROM {t}")
+    for t in SOCIAL_TABLES
+) + "\n) r"
+
+# Rows read, written and changed per table for the shop load (DuckDB).
+LOAD_SHOP_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_read, count(*) AS rows_written, "
+    + ("count(*) FILTER (WHERE status IS DISTINCT FROM lower(trim(status)))" if t == "purchases" else "0")
+    + f" AS rows_changed FROM {t}"
+    for t in SHOP_TABLES
+)

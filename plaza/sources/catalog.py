@@ -74,6 +74,20 @@ SHOP_TABLES = ("products", "staff", "purchases", "purchase_lines")
 Source = Union[str, Mapping[str, DataFrame], "Tables"]
 
 
+def column_names(name: str) -> list[str]:
+    """Top-level column names of a declared schema, in order (no Spark session needed)."""
+    names, depth, start, ddl = [], 0, 0, SCHEMAS[name]
+    for i, ch in enumerate(ddl + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split(" ", 1)[0])
+            start = i + 1
+    return names
+
+
 def schema_of(name: str) -> T.StructType:
     """The declared StructType of a table."""
     return T._parse_datatype_string(SCHEMAS[name])
