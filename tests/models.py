@@ -288,3 +288,25 @@ def accepted_friend_counts(t):
         friends[row.user_id].add(row.friend_id)
         friends[row.friend_id].add(row.user_id)
     return {k: len(v) for k, v in friends.items()}
+
+
+def comments(t):
+    posts = set(t["posts"]["post_id"])
+    users = set(t["users"]["user_id"])
+    next_id = int(t["comments"]["comment_id"].max())
+    out = {}
+    for r in _reqs(t, "post_comment"):
+        if r["post_id"] is None or r["post_id"] not in posts:
+            reason = "post_not_found"
+        elif r["user_id"] is None or r["user_id"] not in users:
+            reason = "user_not_found"
+        elif r["content"] is None:
+            reason = "missing_value"
+        else:
+            reason = None
+        if reason is None:
+            next_id += 1
+            out[r["seq"]] = (True, None, next_id)
+        else:
+            out[r["seq"]] = (False, reason, None)
+    return out

@@ -93,3 +93,18 @@ def test_post_and_notify(spark, sf001, frames):
         s: (*v, friends.get(req.loc[s, "user_id"], 0) if v[0] else 0) for s, v in base.items()
     }
     _check(got, want)
+
+
+def test_post_comments(spark, sf001, frames):
+    got = _by_seq(posting.post_comments(spark, sf001), "accepted", "reason", "comment_id")
+    _check(got, models.comments(frames))
+
+
+def test_jobs_write_changed_tables(spark, sf001, frames, tmp_path):
+    out = str(tmp_path / "likes-after")
+    result = posting.like_posts(spark, sf001, output=out)
+    accepted = result.where("accepted").count()
+    likes = spark.read.parquet(f"{out}/likes.parquet")
+    assert likes.count() == len(frames["likes"]) + accepted
+    posts = spark.read.parquet(f"{out}/posts.parquet")
+    assert posts.agg({"like_count": "sum"}).collect()[0][0] == frames["posts"]["like_count"].sum() + accepted
