@@ -1,0 +1,49 @@
+"""Joins that keep a hot key (a viral post, a best seller) off a single task.
+
+A fact table joined to a dimension on a key that holds a large share of the
+facts sends all of that key's rows to one reduce task. ``join_hot_keys``
+counts rows per key, takes the keys above ``hot_rows`` (at most
+``rows / hot_rows`` of them, so the list has a proven bound) and joins their
+facts to a broadcast of just those dimension rows, with no shuffle of the
+facts at all. The remaining keys take an ordinary shuffled join, which
+adaptive execution may still split further.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Keys with more fact rows than this are joined by broadcast of their dimension rows.
+HOT_ROWS = 1_000_000
+
+
+def hot_keys(facts: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Keys of ``facts`` with more than ``hot_rows`` rows (at most ``count / hot_rows`` keys)."""
+    return facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows).select(key)
+
+
+def join_hot_keys(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_rows: int = HOT_ROWS,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """``facts.join(dimension, key, how)`` with hot keys joined by a bounded broadcast.
+
+    ``dimension`` must hold at most one row per key, so the broadcast side has
+    at most one row per hot key. ``how`` is "inner" or "left" (facts kept).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    hot = F.broadcast(hot_keys(facts, key, hot_rows).withColumn("_hot", F.lit(True)))
+    tagged = facts.join(hot, key, "left")
+    hot_facts = tagged.where(F.col("_hot")).drop("_hot")
+    cold_facts = tagged.where(F.col("_hot").isNull()).drop("_hot")
+    hot_dimension = dimension.join(hot.drop("_hot"), key, "left_semi")
+    joined = hot_facts.join(F.broadcast(hot_dimension), key, how).unionByName(cold_facts.join(dimension, key, how))
+    return joined.select(*columns) if columns else joined

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from plaza.functions.text import folded
+from plaza.operators.skew import HOT_ROWS, join_hot_keys
 from plaza.sources.catalog import Source, open_tables
 from plaza.sources.sinks import read_back, write_new
 
@@ -706,11 +707,15 @@ ORDER BY units DESC, pr.product_id
 """
 
 
-def order_line_products(spark: SparkSession, source: Source) -> DataFrame:
-    """Order lines of known products with the product name, largest quantity first."""
+def order_line_products(spark: SparkSession, source: Source, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Order lines of known products with the product name, largest quantity first.
+
+    A best seller with more than ``hot_rows`` lines meets its name by broadcast.
+    """
     t = open_tables(spark, source)
+    names = t.products.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
     return (
-        t.purchase_lines.join(t.products.select("product_id", "product_name"), "product_id", "inner")
+        join_hot_keys(t.purchase_lines, names, "product_id", "inner", hot_rows)
         .select("line_id", "order_id", "product_id", "product_name", "quantity", "unit_price")
         .orderBy(F.desc("quantity"), "line_id")
     )

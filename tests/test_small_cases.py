@@ -286,3 +286,17 @@ def test_mirror_adds_reverse_once(spark):
          "friends": frame(spark, "friends", [{"user_id": 1, "friend_id": 3, "status": "blocked", "created_at": T0}])}
     rows = [(r.user_id, r.friend_id, r.seq) for r in changes.mirror_friendships(spark, t).collect()]
     assert rows == [(2, 1, 1)]
+
+
+def test_hot_key_join_equals_plain_join(spark, sf001):
+    from plaza.operators.skew import join_hot_keys
+    from plaza.plans import notifications, retail
+
+    lines = spark.read.parquet(f"{sf001}/purchase_lines.parquet")
+    names = spark.read.parquet(f"{sf001}/products.parquet").select("product_id", "product_name")
+    plain = lines.join(names, "product_id", "left")
+    hot = join_hot_keys(lines, names, "product_id", "left", hot_rows=20)
+    assert sorted(map(tuple, hot.collect())) == sorted(map(tuple, plain.select(*hot.columns).collect()))
+    for job in (notifications.like_notifications, notifications.comment_notifications):
+        assert sorted(map(tuple, job(spark, sf001, hot_rows=5).collect())) == sorted(map(tuple, job(spark, sf001).collect()))
+    assert retail.order_line_products(spark, sf001, hot_rows=10).collect() == retail.order_line_products(spark, sf001).collect()
