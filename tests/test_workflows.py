@@ -7,7 +7,7 @@ import os
 import pandas as pd
 import pytest
 
-from plaza.plans import accounts, friendships, orders, posting
+from plaza.plans import accounts, friendships, posting
 from tests import models
 
 TABLES = ["users", "posts", "comments", "likes", "friends", "requests", "purchases", "products", "purchase_lines", "staff"]
