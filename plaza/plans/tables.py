@@ -129,8 +129,10 @@ def delete_old_messages(
 ) -> DataFrame:
     """Messages left after deleting those created before ``cutoff``; a NULL time keeps its row."""
     t = open_tables(spark, source)
-    old = F.coalesce(F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
-    kept = t.messages.where(~old)
+    # Kept: not older than the cutoff, or of unknown time. Written as an OR of
+    # simple comparisons so the predicate reaches the Parquet scan.
+    at = F.col("created_at")
+    kept = t.messages.where((at >= F.lit(cutoff).cast("timestamp_ntz")) | at.isNull())
     if output is None:
         return kept
     write_new(kept, output)

@@ -11,10 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings the jobs are tuned for. Adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time and splits skewed join partitions
 # (the data has hot users, posts and products).
+#
+# Partition sizing: scans split files at 256 MiB and adaptive execution
+# coalesces shuffle output towards 256 MiB per task, so on a large cluster set
+# ``spark.sql.shuffle.partitions`` high (a few times the total cores) and let
+# it merge small partitions rather than spill large ones.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
