@@ -300,3 +300,26 @@ def test_hot_key_join_equals_plain_join(spark, sf001):
     for job in (notifications.like_notifications, notifications.comment_notifications):
         assert sorted(map(tuple, job(spark, sf001, hot_rows=5).collect())) == sorted(map(tuple, job(spark, sf001).collect()))
     assert retail.order_line_products(spark, sf001, hot_rows=10).collect() == retail.order_line_products(spark, sf001).collect()
+
+
+def test_not_in_and_anti_join_differ_on_null(spark):
+    from plaza.operators.joins import not_in
+
+    left = spark.createDataFrame([(1,), (2,), (None,)], "k int")
+    with_null = spark.createDataFrame([(1,), (None,)], "k int")
+    without_null = spark.createDataFrame([(1,)], "k int")
+    assert [r.k for r in left.where("k IS NOT NULL").join(with_null, "k", "left_anti").collect()] == [2]
+    assert not_in(left, "k", with_null).count() == 0
+    assert [r.k for r in not_in(left, "k", without_null).collect()] == [2]
+
+
+def test_insert_ignore_keeps_existing_then_earliest(spark):
+    from plaza.operators.joins import insert_ignore
+
+    target = spark.createDataFrame([(1, 10, "old")], "post_id long, user_id long, note string")
+    rows = spark.createDataFrame(
+        [(1, 10, "again", 1), (1, 11, "late", 5), (1, 11, "early", 2), (2, 10, "new", 3)],
+        "post_id long, user_id long, note string, seq long",
+    )
+    out = sorted(map(tuple, insert_ignore(target, rows, ["post_id", "user_id"], "seq").collect()))
+    assert out == [(1, 10, "old"), (1, 11, "early"), (2, 10, "new")]
