@@ -99,6 +99,38 @@ def cluster_posts(spark: SparkSession, source: Source, output: str | None = None
     return spark.read.parquet(output).select(*posts.columns)
 
 
+def _months_between(start: dt.datetime, end: dt.datetime) -> list[str]:
+    """'yyyy-MM' of every month touched by the half-open range [start, end)."""
+    months, year, month = [], start.year, start.month
+    last = end - dt.timedelta(microseconds=1)
+    while (year, month) <= (last.year, last.month):
+        months.append(f"{year:04d}-{month:02d}")
+        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
+    return months
+
+
+def read_posts_in_range(
+    spark: SparkSession,
+    clustered: str,
+    start: dt.datetime,
+    end: dt.datetime,
+    user_ids: list[int] | None = None,
+) -> DataFrame:
+    """Posts created in [start, end), optionally of some authors, from a ``cluster_posts`` copy.
+
+    The date range becomes a filter on the month directories (partition
+    pruning, so other months are never listed or opened); the timestamp and
+    author filters reach the Parquet reader, where the day-and-author sort
+    lets row-group statistics skip most of each remaining file.
+    """
+    posts = spark.read.parquet(clustered)
+    cond = F.col("created_month").isin(_months_between(start, end))
+    cond = cond & (F.col("created_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("created_at") < F.lit(end).cast("timestamp_ntz"))
+    if user_ids is not None:
+        cond = cond & F.col("user_id").isin([int(u) for u in user_ids])
+    return posts.where(cond).select("post_id", "user_id", "content", "created_at")
+
+
 def evolve_staff_schema(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Staff in the new shape: email (NULL) after the name, stored revenue dropped."""
     t = open_tables(spark, source)

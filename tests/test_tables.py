@@ -69,3 +69,17 @@ def test_validation_quarantine(spark, sf001, tmp_path):
     assert bad_qty == report[("purchase_lines", "check:quantity")] > 0
     total = read_table(spark, sf001, "purchase_lines").count()
     assert lines_ok.count() + lines_bad.count() == total
+
+
+def test_range_read_on_clustered_posts(spark, sf001, tmp_path):
+    import datetime as dt
+
+    from plaza.plans import social
+
+    out = str(tmp_path / "posts")
+    tables.cluster_posts(spark, sf001, output=out)
+    start, end = dt.datetime(2025, 1, 1), dt.datetime(2026, 1, 1)
+    got = tables.read_posts_in_range(spark, out, start, end, user_ids=[1, 2])
+    want = social.user_posts_in_year(spark, sf001, user_ids=[1, 2], year=2025)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert tables._months_between(dt.datetime(2024, 11, 15), dt.datetime(2025, 2, 1)) == ["2024-11", "2024-12", "2025-01"]
