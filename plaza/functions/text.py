@@ -1,4 +1,4 @@
-"""Text comparison the way the source compared it: ignoring case and accents.
+"""Text comparison the way the operational store compared it: ignoring case and accents.
 
 Comparisons collate inside the expression and return plain strings, so the
 stored spelling is always what a report shows.

@@ -1,4 +1,4 @@
-"""Change-feed jobs: what the source's row triggers did, applied to a batch of changes.
+"""Change-feed jobs: what the operational store's row triggers did, applied to a batch of changes.
 
 A change is ``(seq, op, entity, changed_at, before, after)``; ``before`` is the
 old row image and ``after`` the new one. Rows that repeat a ``seq`` are

@@ -1,6 +1,6 @@
 """Validation of the social and shop tables, and recounts of stale stored counters.
 
-The rules are those the source declared: keys, uniqueness ignoring case and
+The rules are those the operational store declared: keys, uniqueness ignoring case and
 accents, value lists, lengths, checks, references and required columns.
 Validation reports violations per (table, rule) with zeros, and with
 ``output`` writes the passing rows and a quarantine of failing rows with the
@@ -26,7 +26,7 @@ def _not_null_rules(name: str, optional: tuple[str, ...] = ()) -> list[q.Rule]:
 
 
 def social_rules(t) -> dict[str, list[q.Rule]]:
-    """The source's rules for the social tables."""
+    """The operational store's rules for the social tables."""
     users, posts = t.users, t.posts
     return {
         "users": [
@@ -70,7 +70,7 @@ def social_rules(t) -> dict[str, list[q.Rule]]:
 
 
 def shop_rules(t) -> dict[str, list[q.Rule]]:
-    """The source's rules for the shop tables (customers are users)."""
+    """The operational store's rules for the shop tables (customers are users)."""
     return {
         "products": [
             q.primary_key(["product_id"]),

@@ -236,7 +236,7 @@ def _completed_lines(t) -> DataFrame:
 def product_sales(spark: SparkSession, source: Source, completed_only: bool = False) -> DataFrame:
     """Units and revenue at today's list price per product, zero for unsold products.
 
-    As written in the source the status filter removed nothing, so by default
+    As the operational store's report was written, the status filter removed nothing, so by default
     every line counts, even lines of unknown orders; ``completed_only`` gives
     the intended report.
     """
@@ -638,7 +638,7 @@ def employee_revenue(
     """Order totals per employee for the calendar year of ``as_of``.
 
     The year test is a half-open range on ``order_date`` so that it reaches
-    the Parquet scan as a pushed filter. As written in the source, employees
+    the Parquet scan as a pushed filter. As the operational store's report was written, employees
     without orders that year drop out; ``keep_idle`` keeps them with 0.00.
     """
     t = open_tables(spark, source)
@@ -675,7 +675,7 @@ def hot_products(
 ) -> DataFrame:
     """Products with more than ``over`` units ordered in the month of ``as_of``, most first.
 
-    As written in the source, the month number matches in any year;
+    As the operational store's report was written, the month number matches in any year;
     ``same_year`` restricts it to the year of ``as_of`` (a pushed range filter).
     """
     t = open_tables(spark, source)

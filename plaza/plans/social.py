@@ -3,7 +3,7 @@
 Every child table is counted per key *before* it is joined, so a post with
 millions of likes or a celebrity with millions of posts is reduced in the
 map-side partial aggregate and never multiplies rows in a join. Reports that
-the source wrote as two sibling LEFT JOINs (which multiply the two counts)
+the operational store wrote as two sibling LEFT JOINs (which multiply the two counts)
 keep that arithmetic by formula under ``fanout=True``: with ``L`` likes and
 ``C`` comments the joined rows are ``L * max(C, 1)``, so the numbers match
 without ever materialising the product.
@@ -24,7 +24,7 @@ from plaza.functions.text import contains_text, folded
 from plaza.operators.topk import top_n_per_group
 from plaza.sources.catalog import Source, open_tables
 
-# Labels of the source, kept verbatim (Vietnamese).
+# Labels the operational store used, kept verbatim (Vietnamese).
 FRIENDS_MANY = "Nhiều bạn bè"
 FRIENDS_ENOUGH = "Vừa đủ bạn bè"
 FRIENDS_FEW = "Ít bạn bè"
@@ -273,7 +273,7 @@ def post_engagement(spark: SparkSession, source: Source, fanout: bool = True) ->
     """Likes, comments and their sum per post of a known author.
 
     ``L`` is distinct likers and ``C`` comments. ``fanout=True`` gives the
-    source's joined counts ``L*max(C,1)`` and ``C*max(L,1)``; ``False`` the
+    operational store's joined counts ``L*max(C,1)`` and ``C*max(L,1)``; ``False`` the
     true ``L`` and ``C``.
     """
     t = open_tables(spark, source)
@@ -334,7 +334,7 @@ FROM ({POST_ENGAGEMENT_SQL}) e ORDER BY total_interaction DESC, post_id LIMIT 20
 
 
 def user_activity(spark: SparkSession, source: Source, fanout: bool = True) -> DataFrame:
-    """Posts and comments written per user (source's joined counts under ``fanout``)."""
+    """Posts and comments written per user (operational store's joined counts under ``fanout``)."""
     t = open_tables(spark, source)
     joined = (
         t.users.select("user_id", "username")
@@ -411,7 +411,7 @@ def _friend_activity(t, fanout: bool) -> DataFrame:
 
 
 def user_friend_activity(spark: SparkSession, source: Source, fanout: bool = True) -> DataFrame:
-    """Posts and accepted friends per user (source's joined counts under ``fanout``).
+    """Posts and accepted friends per user (operational store's joined counts under ``fanout``).
 
     ``E`` is the number of distinct users a user has an edge to (any status),
     ``A`` those with an accepted edge.
@@ -592,7 +592,7 @@ GROUP BY u.user_id, u.username, u.post_count
 def user_profile(spark: SparkSession, source: Source, recent: int | None = None) -> DataFrame:
     """Stored counters, total stored likes and the user's post texts, newest first, joined by ' | '.
 
-    ``recent=None`` joins every post, as the source did (one string per user,
+    ``recent=None`` joins every post, as the operational store did (one string per user,
     uncut). ``recent=n`` keeps the newest ``n`` posts per user first, with a
     salted two-step top-n so a celebrity's posts do not land on one task.
     """
