@@ -9,7 +9,7 @@ keep that arithmetic by formula under ``fanout=True``: with ``L`` likes and
 without ever materialising the product.
 
 Text comparisons on names, towns and emails ignore case and accents, as the
-source did.
+operational store did.
 """
 
 from __future__ import annotations
