@@ -90,23 +90,28 @@ def accept_on_two_keys(candidates: DataFrame, key_a: str, key_b: str, order: str
     # A request alone on both keys can neither be blocked nor block anyone.
     alone = counted.where((F.col("_na") == 1) & (F.col("_nb") == 1)).select(order, key_a, key_b)
     remaining = _settle(counted.where((F.col("_na") > 1) | (F.col("_nb") > 1)).select(order, key_a, key_b), 1)
-    accepted: DataFrame = alone
+    parts: list[DataFrame] = [alone]
     for round_no in range(2, max_rounds + 2):
         if remaining.isEmpty():
             break
         first_a = remaining.groupBy(key_a).agg(F.min(order).alias("_fa"))
         first_b = remaining.groupBy(key_b).agg(F.min(order).alias("_fb"))
-        winners = _settle(
-            remaining.join(first_a, key_a).join(first_b, key_b)
-            .where((F.col(order) == F.col("_fa")) & (F.col(order) == F.col("_fb")))
-            .select(order, key_a, key_b),
-            round_no,
-        )
-        accepted = accepted.unionByName(winners)
-        remaining = _settle(
-            remaining.join(winners.select(key_a), key_a, "left_anti").join(winners.select(key_b), key_b, "left_anti"),
+        winner = (F.col(order) == F.col("_fa")) & (F.col(order) == F.col("_fb"))
+        flagged = remaining.join(first_a, key_a).join(first_b, key_b).withColumn("_win", winner)
+        won_a = flagged.where("_win").select(key_a).withColumn("_ba", F.lit(True))
+        won_b = flagged.where("_win").select(key_b).withColumn("_bb", F.lit(True))
+        # One materialised table per round: winners, and the rest with whether a winner blocks them.
+        decided = _settle(
+            flagged.join(won_a, key_a, "left").join(won_b, key_b, "left").select(
+                order, key_a, key_b, "_win", (F.col("_ba").isNotNull() | F.col("_bb").isNotNull()).alias("_blocked")
+            ),
             round_no,
         )
+        parts.append(decided.where("_win").select(order, key_a, key_b))
+        remaining = decided.where(~F.col("_blocked")).select(order, key_a, key_b)
+    accepted = parts[0]
+    for part in parts[1:]:
+        accepted = accepted.unionByName(part)
     return accepted
 
 
