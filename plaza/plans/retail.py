@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from plaza.functions.clock import wall_clock
 from plaza.functions.text import folded
 from plaza.operators.skew import HOT_ROWS, join_hot_keys
 from plaza.sources.catalog import Source, open_tables
@@ -644,7 +645,7 @@ def employee_revenue(
     t = open_tables(spark, source)
     start, end = _year_range(as_of)
     revenue = (
-        t.purchases.where((F.col("order_date") >= F.lit(start).cast("timestamp_ntz")) & (F.col("order_date") < F.lit(end).cast("timestamp_ntz")))
+        t.purchases.where((F.col("order_date") >= wall_clock(start)) & (F.col("order_date") < wall_clock(end)))
         .groupBy("employee_id")
         .agg(F.sum("total_amount").alias("revenue"))
     )
@@ -684,7 +685,7 @@ def hot_products(
         start = dt.datetime(as_of.year, as_of.month, 1)
         end = dt.datetime(as_of.year + (as_of.month == 12), as_of.month % 12 + 1, 1)
         orders = orders.where(
-            (F.col("order_date") >= F.lit(start).cast("timestamp_ntz")) & (F.col("order_date") < F.lit(end).cast("timestamp_ntz"))
+            (F.col("order_date") >= wall_clock(start)) & (F.col("order_date") < wall_clock(end))
         )
     else:
         orders = orders.where(F.month("order_date") == as_of.month)

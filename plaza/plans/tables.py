@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from plaza.functions.clock import wall_clock
 from plaza.sources.catalog import SHOP_TABLES, SOCIAL_TABLES, Source, open_tables, read_table
 from plaza.sources.sinks import read_back, write_new, write_tables
 from plaza.session import scratch_path
@@ -125,7 +126,7 @@ def read_posts_in_range(
     """
     posts = spark.read.parquet(clustered)
     cond = F.col("created_month").isin(_months_between(start, end))
-    cond = cond & (F.col("created_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("created_at") < F.lit(end).cast("timestamp_ntz"))
+    cond = cond & (F.col("created_at") >= wall_clock(start)) & (F.col("created_at") < wall_clock(end))
     if user_ids is not None:
         cond = cond & F.col("user_id").isin([int(u) for u in user_ids])
     return posts.where(cond).select("post_id", "user_id", "content", "created_at")
@@ -164,7 +165,7 @@ def delete_old_messages(
     # Kept: not older than the cutoff, or of unknown time. Written as an OR of
     # simple comparisons so the predicate reaches the Parquet scan.
     at = F.col("created_at")
-    kept = t.messages.where((at >= F.lit(cutoff).cast("timestamp_ntz")) | at.isNull())
+    kept = t.messages.where((at >= wall_clock(cutoff)) | at.isNull())
     if output is None:
         return kept
     write_new(kept, output)
