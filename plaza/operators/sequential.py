@@ -86,10 +86,10 @@ def accept_on_two_keys(candidates: DataFrame, key_a: str, key_b: str, order: str
     rows = candidates.select(order, key_a, key_b)
     count_a = rows.groupBy(key_a).agg(F.count(F.lit(1)).alias("_na"))
     count_b = rows.groupBy(key_b).agg(F.count(F.lit(1)).alias("_nb"))
-    counted = rows.join(count_a, key_a).join(count_b, key_b)
+    counted = _settle(rows.join(count_a, key_a).join(count_b, key_b), 1)
     # A request alone on both keys can neither be blocked nor block anyone.
     alone = counted.where((F.col("_na") == 1) & (F.col("_nb") == 1)).select(order, key_a, key_b)
-    remaining = _settle(counted.where((F.col("_na") > 1) | (F.col("_nb") > 1)).select(order, key_a, key_b), 1)
+    remaining = counted.where((F.col("_na") > 1) | (F.col("_nb") > 1)).select(order, key_a, key_b)
     parts: list[DataFrame] = [alone]
     for round_no in range(2, max_rounds + 2):
         if remaining.isEmpty():
