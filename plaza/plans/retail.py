@@ -578,6 +578,24 @@ def top_category_buyers(spark: SparkSession, source: Source) -> DataFrame:
     ).select("customer_name")
 
 
+# One spelling per group of names equal ignoring case and accents: the smallest.
+TOP_CATEGORY_BUYERS_SQL = """
+WITH top AS (
+  SELECT category_id FROM products WHERE category_id IS NOT NULL
+  GROUP BY category_id ORDER BY avg(price) DESC NULLS LAST, category_id LIMIT 1
+), buyers AS (
+  SELECT u.full_name FROM users u
+  WHERE u.user_id IN (
+    SELECT p.customer_id FROM purchases p
+    WHERE p.order_id IN (
+      SELECT l.order_id FROM purchase_lines l
+      WHERE l.product_id IN (SELECT product_id FROM products WHERE category_id IN (SELECT category_id FROM top))))
+)
+SELECT min(full_name) AS customer_name FROM buyers
+GROUP BY lower(strip_accents(replace(replace(full_name, 'Đ', 'D'), 'đ', 'd')))
+"""
+
+
 def customer_units(spark: SparkSession, source: Source) -> DataFrame:
     """Units bought per customer (by id, shown with the name), most first."""
     t = open_tables(spark, source)
