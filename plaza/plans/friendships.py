@@ -38,16 +38,18 @@ def _pair_requests(t, kind: str) -> DataFrame:
     return reqs
 
 
-def _edges_same_direction(t) -> DataFrame:
-    return t.friends.select("user_id", F.col("friend_id").alias("target_id")).distinct().withColumn("_edge", F.lit(True))
+def _edges_same_direction(t, reqs: DataFrame) -> DataFrame:
+    """Requested ordered pairs that already have an edge (edges cut to those pairs first)."""
+    asked = reqs.select("user_id", "target_id").distinct()
+    edges = t.friends.select("user_id", F.col("friend_id").alias("target_id"))
+    return edges.join(asked, ["user_id", "target_id"], "left_semi").distinct().withColumn("_edge", F.lit(True))
 
 
-def _edges_any_direction(t) -> DataFrame:
-    return (
-        t.friends.select(_lo("user_id", "friend_id").alias("_a"), _hi("user_id", "friend_id").alias("_b"))
-        .distinct()
-        .withColumn("_edge", F.lit(True))
-    )
+def _edges_any_direction(t, reqs: DataFrame) -> DataFrame:
+    """Requested unordered pairs that already have an edge either way."""
+    asked = reqs.select("_a", "_b").distinct()
+    edges = t.friends.select(_lo("user_id", "friend_id").alias("_a"), _hi("user_id", "friend_id").alias("_b"))
+    return edges.join(asked, ["_a", "_b"], "left_semi").distinct().withColumn("_edge", F.lit(True))
 
 
 def _first_wins(reqs: DataFrame, static: Column, keys: list[str], blocked_reason: str) -> DataFrame:
@@ -62,7 +64,8 @@ def _first_wins(reqs: DataFrame, static: Column, keys: list[str], blocked_reason
 def follow_users(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Follows in seq order: both users exist, not oneself, not already following; raises both counters."""
     t = open_tables(spark, source)
-    reqs = _pair_requests(t, "follow_user").join(_edges_same_direction(t), ["user_id", "target_id"], "left")
+    reqs = _pair_requests(t, "follow_user")
+    reqs = reqs.join(_edges_same_direction(t, reqs), ["user_id", "target_id"], "left")
     static = first_reason(
         (~F.col("_user_ok"), "user_not_found"),
         (~F.col("_target_ok"), "target_not_found"),
@@ -84,7 +87,8 @@ def follow_users(spark: SparkSession, source: Source, output: str | None = None)
 def send_friend_requests(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Friend requests: not to oneself, no edge yet in the same direction, both users known; adds a pending edge."""
     t = open_tables(spark, source)
-    reqs = _pair_requests(t, "send_friend_request").join(_edges_same_direction(t), ["user_id", "target_id"], "left")
+    reqs = _pair_requests(t, "send_friend_request")
+    reqs = reqs.join(_edges_same_direction(t, reqs), ["user_id", "target_id"], "left")
     static = first_reason(
         (F.col("user_id") == F.col("target_id"), "self_request"),
         (F.col("_edge"), "already_requested"),
@@ -99,7 +103,7 @@ def send_unique_friend_requests(spark: SparkSession, source: Source, output: str
     t = open_tables(spark, source)
     reqs = _pair_requests(t, "send_unique_friend_request")
     reqs = reqs.withColumn("_a", _lo("user_id", "target_id")).withColumn("_b", _hi("user_id", "target_id"))
-    reqs = reqs.join(_edges_any_direction(t), ["_a", "_b"], "left")
+    reqs = reqs.join(_edges_any_direction(t, reqs), ["_a", "_b"], "left")
     static = first_reason(
         (F.col("_edge"), "already_related"),
         (~F.col("_user_ok") | ~F.col("_target_ok"), "user_not_found"),
@@ -117,9 +121,14 @@ def _finish_pending(t, decided: DataFrame, output: str | None) -> DataFrame:
     return outcomes(decided)
 
 
-def _pair_status(t) -> DataFrame:
-    """Status of each ordered pair: that of its row with the earliest created_at."""
-    return t.friends.groupBy("user_id", "friend_id").agg(
+def _pair_status(t, reqs: DataFrame) -> DataFrame:
+    """Status of each requested ordered pair, either direction: that of its row with the earliest created_at."""
+    asked = reqs.select(
+        _lo("user_id", "target_id").alias("_a"), _hi("user_id", "target_id").alias("_b")
+    ).distinct()
+    edges = t.friends.withColumn("_a", _lo("user_id", "friend_id")).withColumn("_b", _hi("user_id", "friend_id"))
+    edges = edges.join(asked, ["_a", "_b"], "left_semi")
+    return edges.groupBy("user_id", "friend_id").agg(
         F.min_by("status", F.struct("created_at", "status")).alias("_status")
     )
 
@@ -134,7 +143,7 @@ def accept_friend_requests(spark: SparkSession, source: Source, output: str | No
     """
     t = open_tables(spark, source)
     reqs = _pair_requests(t, "accept_friend_request")
-    status = _pair_status(t)
+    status = _pair_status(t, reqs)
     incoming = status.select(
         F.col("friend_id").alias("user_id"), F.col("user_id").alias("target_id"), F.col("_status").alias("_in"), F.lit(True).alias("_in_exists")
     )
@@ -189,7 +198,7 @@ def manage_friendships(spark: SparkSession, source: Source, output: str | None =
     reqs = reqs.withColumn("_a", _lo("user_id", "target_id")).withColumn("_b", _hi("user_id", "target_id"))
     edge = t.friends.select(
         _lo("user_id", "friend_id").alias("_a"), _hi("user_id", "friend_id").alias("_b"), "user_id", "friend_id", "status", "created_at"
-    ).groupBy("_a", "_b").agg(
+    ).join(reqs.select("_a", "_b").distinct(), ["_a", "_b"], "left_semi").groupBy("_a", "_b").agg(
         F.min_by(F.struct("user_id", "friend_id", "status"), F.struct("user_id", "created_at", "status")).alias("_edge")
     )
     reqs = reqs.join(edge, ["_a", "_b"], "left")

@@ -36,8 +36,14 @@ def first_reason(*checks: tuple[Column, str]) -> Column:
 
 
 def flag_known(df: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``df[column]`` appears among ``ids`` (a one-column frame)."""
-    known = ids.select(F.col(ids.columns[0]).alias(column)).where(F.col(column).isNotNull()).distinct()
+    """Add ``flag``: whether ``df[column]`` appears among ``ids`` (a one-column frame).
+
+    The id table is first cut to the ids that ``df`` asks about (a semi join
+    against the few requested values), so a large table is scanned and
+    filtered, never shuffled whole.
+    """
+    asked = df.select(column).where(F.col(column).isNotNull()).distinct()
+    known = ids.select(F.col(ids.columns[0]).alias(column)).join(asked, column, "left_semi").distinct()
     return df.join(known.withColumn(flag, F.lit(True)), column, "left").withColumn(
         flag, F.coalesce(F.col(flag), F.lit(False))
     )
@@ -97,8 +103,9 @@ def _line_checks(t, reqs: DataFrame) -> DataFrame:
     )
 
 
-def _stock_of(t) -> DataFrame:
-    return t.products.groupBy("product_id").agg(F.min("stock").alias("stock"))
+def _stock_of(t, wanted: DataFrame | None = None) -> DataFrame:
+    products = t.products if wanted is None else t.products.join(wanted, "product_id", "left_semi")
+    return products.groupBy("product_id").agg(F.min("stock").alias("stock"))
 
 
 def add_order_lines(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -114,7 +121,8 @@ def add_order_lines(spark: SparkSession, source: Source, output: str | None = No
     reqs = reqs.withColumn(
         "own_error", F.coalesce("own_error", F.when(F.col("amount").isNull(), F.lit("missing_value")))
     )
-    candidates = reqs.where(F.col("own_error").isNull()).join(_stock_of(t), "product_id", "inner")
+    asked = reqs.where(F.col("own_error").isNull()).select("product_id").distinct()
+    candidates = reqs.where(F.col("own_error").isNull()).join(_stock_of(t, asked), "product_id", "inner")
     fitted = fold_capacity(candidates, "product_id", "seq", "quantity", "stock")
     decided = cut_lineage(
         reqs.join(fitted, "seq", "left").withColumn(
