@@ -132,6 +132,31 @@ def read_posts_in_range(
     return posts.where(cond).select("post_id", "user_id", "content", "created_at")
 
 
+def posts_in_year_clustered(
+    spark: SparkSession,
+    source: Source,
+    user_ids: list[int] | tuple[int, ...] = (1,),
+    year: int = 2025,
+    clustered: str | None = None,
+) -> DataFrame:
+    """The posts some users wrote in one calendar year, read from the clustered layout.
+
+    ``clustered`` is a ``cluster_posts`` copy; without one, a copy is written to
+    the session's shared folder first. Same rows as ``social.user_posts_in_year``.
+    """
+    if clustered is None:
+        clustered = scratch_path(spark, "posts-clustered")
+        cluster_posts(spark, source, output=clustered)
+    start, end = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
+    return read_posts_in_range(spark, clustered, start, end, list(user_ids))
+
+
+POSTS_IN_YEAR_CLUSTERED_SQL = """
+SELECT post_id, user_id, content, created_at FROM posts
+WHERE user_id IN (1) AND created_at >= TIMESTAMP '2025-01-01' AND created_at < TIMESTAMP '2026-01-01'
+"""
+
+
 def evolve_staff_schema(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Staff in the new shape: email (NULL) after the name, stored revenue dropped."""
     t = open_tables(spark, source)
