@@ -89,7 +89,7 @@ def follower_count_deltas(changes: DataFrame) -> DataFrame:
     )
 
 
-def _apply_deltas(table: DataFrame, key: str, counter: str, deltas: DataFrame) -> DataFrame:
+def apply_deltas(table: DataFrame, key: str, counter: str, deltas: DataFrame) -> DataFrame:
     """``table`` with ``counter`` raised by the summed deltas of its key (others unchanged)."""
     return (
         table.join(deltas.withColumnRenamed("id", key), key, "left")
@@ -108,14 +108,14 @@ def _finish(full: DataFrame, shown: list[str], output: str | None) -> DataFrame:
 def maintain_post_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Users' stored post counters plus the net post inserts and deletes of the feed."""
     t = open_tables(spark, source)
-    users = _apply_deltas(t.users, "user_id", "post_count", post_count_deltas(_changes(t)))
+    users = apply_deltas(t.users, "user_id", "post_count", post_count_deltas(_changes(t)))
     return _finish(users, ["user_id", "post_count"], output)
 
 
 def maintain_like_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Posts' stored like counters plus the net like inserts and deletes of the feed."""
     t = open_tables(spark, source)
-    posts = _apply_deltas(t.posts, "post_id", "like_count", like_count_deltas(_changes(t)))
+    posts = apply_deltas(t.posts, "post_id", "like_count", like_count_deltas(_changes(t)))
     return _finish(posts, ["post_id", "like_count"], output)
 
 
@@ -128,7 +128,7 @@ def move_like_counts(spark: SparkSession, source: Source) -> DataFrame:
 def maintain_follower_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Users' stored follower counters plus the net change in accepted follow edges."""
     t = open_tables(spark, source)
-    users = _apply_deltas(t.users, "user_id", "follower_count", follower_count_deltas(_changes(t)))
+    users = apply_deltas(t.users, "user_id", "follower_count", follower_count_deltas(_changes(t)))
     return _finish(users, ["user_id", "follower_count"], output)
 
 
@@ -184,7 +184,7 @@ def like_activity_comments(spark: SparkSession, source: Source, output: str | No
     if output is None:
         return markers
     raised = markers.groupBy(F.col("post_id").alias("id")).agg(F.count(F.lit(1)).alias("delta"))
-    posts = _apply_deltas(t.posts, "post_id", "comment_count", raised)
+    posts = apply_deltas(t.posts, "post_id", "comment_count", raised)
     paths = write_tables({"comments": markers, "posts": posts}, output)
     return read_back(markers, paths["comments"])
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaza.operators.sequential import first_in_group
-from plaza.plans.changes import _apply_deltas
+from plaza.plans.changes import apply_deltas
 from plaza.plans.orders import first_reason, flag_known, outcomes, requests_of
 from plaza.sources.catalog import Source, open_tables
 from plaza.sources.sinks import write_tables
@@ -79,7 +79,7 @@ def follow_users(spark: SparkSession, source: Source, output: str | None = None)
         edges = new.select("user_id", F.col("target_id").alias("friend_id"), F.lit("accepted").alias("status"), F.col("requested_at").alias("created_at"))
         following = new.groupBy(F.col("user_id").alias("id")).agg(F.count(F.lit(1)).alias("delta"))
         followers = new.groupBy(F.col("target_id").alias("id")).agg(F.count(F.lit(1)).alias("delta"))
-        users = _apply_deltas(_apply_deltas(t.users, "user_id", "following_count", following), "user_id", "follower_count", followers)
+        users = apply_deltas(apply_deltas(t.users, "user_id", "following_count", following), "user_id", "follower_count", followers)
         write_tables({"friends": t.friends.unionByName(edges), "users": users}, output)
     return result
 
@@ -178,7 +178,7 @@ def accept_friend_requests(spark: SparkSession, source: Source, output: str | No
         raised = pairs.select(F.col("user_id").alias("id")).unionByName(pairs.select(F.col("target_id").alias("id")))
         raised = raised.groupBy("id").agg(F.count(F.lit(1)).alias("delta"))
         write_tables(
-            {"friends": updated.unionByName(added), "users": _apply_deltas(t.users, "user_id", "friend_count", raised)},
+            {"friends": updated.unionByName(added), "users": apply_deltas(t.users, "user_id", "friend_count", raised)},
             output,
         )
     return result
@@ -287,5 +287,5 @@ def upsert_follows(spark: SparkSession, source: Source, output: str | None = Non
             .agg(F.sum("delta").alias("delta"))
         )
         friends = t.friends.join(touched, ["user_id", "friend_id"], "left_anti").unionByName(new_rows)
-        write_tables({"friends": friends, "users": _apply_deltas(t.users, "user_id", "follower_count", change)}, output)
+        write_tables({"friends": friends, "users": apply_deltas(t.users, "user_id", "follower_count", change)}, output)
     return result
