@@ -57,3 +57,8 @@ def test_reports_read_only_needed_columns(spark, sf0001, long_metadata):
     plan = _plan(retail.vip_customers(spark, sf0001))
     assert "ReadSchema: struct<customer_id:bigint,status:string,total_amount:decimal(12,2)>" in plan
     assert "IsNotNull(customer_id)" in plan
+
+
+def test_latest_of_one_type_reads_only_its_tables(spark, sf0001):
+    plan = _plan(notifications.latest_notifications(spark, sf0001, type="message", k=5))
+    assert plan.count("FileScan") == 2
