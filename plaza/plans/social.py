@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaza.functions.text import contains_text, folded
+from plaza.operators.ids import default_buckets, range_bucket
 from plaza.operators.topk import top_n_per_group
 from plaza.sources.catalog import Source, open_tables
 
@@ -593,8 +594,10 @@ def user_profile(spark: SparkSession, source: Source, recent: int | None = None)
     """Stored counters, total stored likes and the user's post texts, newest first, joined by ' | '.
 
     ``recent=None`` joins every post, as the operational store did (one string per user,
-    uncut). ``recent=n`` keeps the newest ``n`` posts per user first, with a
-    salted two-step top-n so a celebrity's posts do not land on one task.
+    uncut). The texts are joined in two steps: ordered pieces per user and
+    range of days (sorted in parallel), then the few pieces of a user in day
+    order, so a celebrity's sort is spread over many tasks. ``recent=n`` keeps
+    the newest ``n`` posts per user first, with a salted two-step top-n.
     """
     t = open_tables(spark, source)
     posts = t.posts.select("post_id", "user_id", "content", "created_at", "like_count")
@@ -604,8 +607,14 @@ def user_profile(spark: SparkSession, source: Source, recent: int | None = None)
         texts = top_n_per_group(
             texts, ["user_id"], [F.desc("created_at"), F.desc("post_id")], recent, salt=["post_id"]
         ).drop("rank_in_group")
-    joined_texts = texts.groupBy("user_id").agg(
-        F.expr("listagg(content, ' | ') WITHIN GROUP (ORDER BY created_at DESC, post_id DESC)").alias("recent_posts")
+    days = texts.withColumn("_day", F.datediff(F.to_date("created_at"), F.lit("1970-01-01")))
+    pieces = (
+        days.withColumn("_chunk", range_bucket(days, "_day", default_buckets(days)))
+        .groupBy("user_id", "_chunk")
+        .agg(F.expr("listagg(content, ' | ') WITHIN GROUP (ORDER BY created_at DESC, post_id DESC)").alias("_piece"))
+    )
+    joined_texts = pieces.groupBy("user_id").agg(
+        F.expr("listagg(_piece, ' | ') WITHIN GROUP (ORDER BY _chunk DESC)").alias("recent_posts")
     )
     return (
         t.users.select("user_id", "username", "follower_count", "post_count")

@@ -323,3 +323,16 @@ def test_insert_ignore_keeps_existing_then_earliest(spark):
     )
     out = sorted(map(tuple, insert_ignore(target, rows, ["post_id", "user_id"], "seq").collect()))
     assert out == [(1, 10, "old"), (1, 11, "early"), (2, 10, "new")]
+
+
+def test_profile_recent_posts(spark):
+    posts = [{"post_id": i, "user_id": 1, "content": f"text {i}", "created_at": T0 + dt.timedelta(days=i % 3, minutes=i),
+              "like_count": 1, "comment_count": 0} for i in range(1, 8)]
+    posts.append({"post_id": 20, "user_id": 1, "content": None, "created_at": T0 + dt.timedelta(days=9), "like_count": 2, "comment_count": 0})
+    t = {"users": frame(spark, "users", [user(1), user(2)]), "posts": frame(spark, "posts", posts)}
+    every = {r.user_id: r for r in social.user_profile(spark, t).collect()}
+    newest = sorted((p for p in posts if p["content"]), key=lambda p: (p["created_at"], p["post_id"]), reverse=True)
+    assert every[1].recent_posts == " | ".join(p["content"] for p in newest)
+    assert every[1].total_likes == 9 and every[2].recent_posts is None and every[2].total_likes == 0
+    three = {r.user_id: r.recent_posts for r in social.user_profile(spark, t, recent=3).collect()}
+    assert three[1] == " | ".join(p["content"] for p in newest[:3])
