@@ -602,11 +602,13 @@ def user_profile(spark: SparkSession, source: Source, recent: int | None = None)
     t = open_tables(spark, source)
     posts = t.posts.select("post_id", "user_id", "content", "created_at", "like_count")
     likes = posts.groupBy("user_id").agg(F.sum("like_count").alias("total_likes"))
-    texts = posts.where(F.col("content").isNotNull())
+    texts = posts
     if recent is not None:
+        # The newest posts are chosen first; posts without text are skipped after.
         texts = top_n_per_group(
             texts, ["user_id"], [F.desc("created_at"), F.desc("post_id")], recent, salt=["post_id"]
         ).drop("rank_in_group")
+    texts = texts.where(F.col("content").isNotNull())
     days = texts.withColumn("_day", F.datediff(F.to_date("created_at"), F.lit("1970-01-01")))
     pieces = (
         days.withColumn("_chunk", range_bucket(days, "_day", default_buckets(days)))

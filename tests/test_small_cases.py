@@ -335,4 +335,5 @@ def test_profile_recent_posts(spark):
     assert every[1].recent_posts == " | ".join(p["content"] for p in newest)
     assert every[1].total_likes == 9 and every[2].recent_posts is None and every[2].total_likes == 0
     three = {r.user_id: r.recent_posts for r in social.user_profile(spark, t, recent=3).collect()}
-    assert three[1] == " | ".join(p["content"] for p in newest[:3])
+    by_time = sorted(posts, key=lambda p: (p["created_at"], p["post_id"]), reverse=True)[:3]
+    assert three[1] == " | ".join(p["content"] for p in by_time if p["content"])
