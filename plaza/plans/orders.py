@@ -42,7 +42,7 @@ def flag_known(df: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFra
     against the few requested values), so a large table is scanned and
     filtered, never shuffled whole.
     """
-    asked = df.select(column).where(F.col(column).isNotNull()).distinct()
+    asked = df.select(column).where(F.col(column).isNotNull())
     known = ids.select(F.col(ids.columns[0]).alias(column)).join(asked, column, "left_semi").distinct()
     return df.join(known.withColumn(flag, F.lit(True)), column, "left").withColumn(
         flag, F.coalesce(F.col(flag), F.lit(False))
@@ -121,7 +121,7 @@ def add_order_lines(spark: SparkSession, source: Source, output: str | None = No
     reqs = reqs.withColumn(
         "own_error", F.coalesce("own_error", F.when(F.col("amount").isNull(), F.lit("missing_value")))
     )
-    asked = reqs.where(F.col("own_error").isNull()).select("product_id").distinct()
+    asked = reqs.where(F.col("own_error").isNull()).select("product_id")
     candidates = reqs.where(F.col("own_error").isNull()).join(_stock_of(t, asked), "product_id", "inner")
     fitted = fold_capacity(candidates, "product_id", "seq", "quantity", "stock")
     decided = cut_lineage(
