@@ -73,3 +73,48 @@ def test_splitting_requests_changes_nothing(spark, sf001):
     second = accounts.register_users(spark, {"users": users_after, "requests": t["requests"].where(f"seq >= {cut}")})
     split = {r.seq: (r.accepted, r.reason, r.user_id) for r in first.unionByName(second).collect()}
     assert split == whole
+
+
+def _frames(spark, edges, reqs, kind):
+    """Made-up users 1-4, the given edges and requests of one kind, as Spark and pandas tables."""
+    import pandas as pd
+
+    from tests.test_small_cases import T0, frame, req, user
+
+    base = T0
+    users = [user(u) for u in (1, 2, 3, 4)]
+    friends = [{"user_id": a, "friend_id": b, "status": s, "created_at": base.replace(minute=i % 60)} for i, (a, b, s) in enumerate(edges)]
+    requests = [req(i + 1, kind, user_id=a, target_id=b, action=act) for i, (a, b, act) in enumerate(reqs)]
+    spark_t = {"users": frame(spark, "users", users), "friends": frame(spark, "friends", friends), "requests": frame(spark, "requests", requests)}
+    pandas_t = {
+        "users": pd.DataFrame(users),
+        "friends": pd.DataFrame(friends, columns=["user_id", "friend_id", "status", "created_at"]),
+        "requests": pd.DataFrame([{**r} for r in requests]),
+    }
+    return spark_t, pandas_t
+
+
+ids = st.integers(1, 4)
+edge_strategy = st.lists(st.tuples(ids, ids, st.sampled_from(["pending", "accepted", "Pending", "blocked", None])), max_size=8)
+
+
+@SETTINGS
+@given(edges=edge_strategy, reqs=st.lists(st.tuples(ids, ids, st.sampled_from(["accept", "delete", "Accept", None])), min_size=1, max_size=10))
+def test_manage_equals_sequential(spark, edges, reqs):
+    from plaza.plans import friendships
+    from tests import models
+
+    spark_t, pandas_t = _frames(spark, edges, reqs, "manage_friendship")
+    got = {r.seq: (r.accepted, r.reason) for r in friendships.manage_friendships(spark, spark_t).collect()}
+    assert got == models.manage(pandas_t)
+
+
+@SETTINGS
+@given(edges=edge_strategy, reqs=st.lists(st.tuples(ids, ids, st.none()), min_size=1, max_size=10))
+def test_accept_equals_sequential(spark, edges, reqs):
+    from plaza.plans import friendships
+    from tests import models
+
+    spark_t, pandas_t = _frames(spark, edges, reqs, "accept_friend_request")
+    got = {r.seq: (r.accepted, r.reason) for r in friendships.accept_friend_requests(spark, spark_t).collect()}
+    assert got == models.accepts(pandas_t)
