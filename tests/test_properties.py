@@ -118,3 +118,36 @@ def test_accept_equals_sequential(spark, edges, reqs):
     spark_t, pandas_t = _frames(spark, edges, reqs, "accept_friend_request")
     got = {r.seq: (r.accepted, r.reason) for r in friendships.accept_friend_requests(spark, spark_t).collect()}
     assert got == models.accepts(pandas_t)
+
+
+@SETTINGS
+@given(
+    post_authors=st.lists(st.integers(1, 5), min_size=1, max_size=6),
+    likes=st.lists(st.tuples(st.integers(0, 6), st.integers(1, 5)), max_size=10),
+    comments=st.lists(st.tuples(st.integers(0, 6), st.integers(1, 5)), max_size=8),
+    edges=st.lists(st.tuples(st.integers(1, 5), st.integers(1, 5)), max_size=6),
+    erased=st.lists(st.one_of(st.none(), st.integers(1, 6)), min_size=1, max_size=5),
+)
+def test_erase_equals_sequential(spark, post_authors, likes, comments, edges, erased):
+    import pandas as pd
+
+    from plaza.plans import accounts
+    from tests import models
+    from tests.test_small_cases import T0, frame, req, user
+
+    users = [user(u) for u in (1, 2, 3, 4)]
+    posts = [{"post_id": i, "user_id": a, "content": "p", "created_at": T0, "like_count": 0, "comment_count": 0}
+             for i, a in enumerate(post_authors)]
+    like_rows = [{"post_id": p, "user_id": u, "created_at": T0} for p, u in likes]
+    comment_rows = [{"comment_id": i, "post_id": p, "user_id": u, "content": "c", "created_at": T0} for i, (p, u) in enumerate(comments)]
+    friend_rows = [{"user_id": a, "friend_id": b, "status": "accepted", "created_at": T0} for a, b in edges]
+    request_rows = [req(i + 1, "erase_user", user_id=u) for i, u in enumerate(erased)]
+    names = {"users": users, "posts": posts, "likes": like_rows, "comments": comment_rows, "friends": friend_rows, "requests": request_rows}
+    spark_t = {n: frame(spark, n, rows) for n, rows in names.items()}
+    cols = {n: [f.name for f in spark_t[n].schema.fields] for n in names}
+    pandas_t = {n: pd.DataFrame(rows, columns=cols[n]) for n, rows in names.items()}
+    got = {
+        r.seq: (r.accepted, r.reason, r.posts_removed, r.comments_removed, r.likes_removed, r.edges_removed)
+        for r in accounts.erase_users(spark, spark_t).collect()
+    }
+    assert got == models.erase(pandas_t)
