@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def not_in(left: DataFrame, column: str, right: DataFrame, right_column: str | None = None) -> DataFrame:
@@ -31,11 +30,14 @@ def unordered_pair(a: str, b: str) -> list[Column]:
 def insert_ignore(target: DataFrame, rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """``target`` plus the rows whose key is new; the existing row wins, then the earliest by ``order``.
 
-    Rows are ranked per key by ``order`` (hashed on the whole key, so one hot
-    value of a composite key still spreads) and keys already present are
+    The earliest row per key is a partial aggregate (``min_by``), so a key
+    repeated a million times is reduced map-side; keys already present are
     removed with an anti join.
     """
-    first = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_last())
-    fresh = rows.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1).drop("_rank")
+    others = [c for c in rows.columns if c not in keys]
+    earliest = rows.groupBy(*keys).agg(
+        F.min_by(F.struct(*others), F.struct(F.col(order).isNull(), F.col(order))).alias("_row")
+    )
+    fresh = earliest.select(*keys, "_row.*")
     fresh = fresh.join(target.select(*keys).distinct(), list(keys), "left_anti")
     return target.unionByName(fresh.select(*target.columns))

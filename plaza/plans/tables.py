@@ -10,7 +10,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from plaza.functions.clock import wall_clock
 from plaza.sources.catalog import SHOP_TABLES, SOCIAL_TABLES, Source, open_tables, read_table
@@ -35,9 +34,18 @@ def dedupe_likes(likes: DataFrame) -> DataFrame:
 
 
 def dedupe_friends(friends: DataFrame) -> DataFrame:
-    """One edge per (user_id, friend_id): the earliest, then the smallest status, NULL last."""
-    order = Window.partitionBy("user_id", "friend_id").orderBy(F.asc_nulls_last("created_at"), F.asc_nulls_last("status"))
-    return friends.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1).drop("_rn")
+    """One edge per (user_id, friend_id): the earliest, then the smallest status, NULL last.
+
+    A minimum over an ordering struct is a partial aggregate, so even a pair
+    stored a million times is reduced map-side rather than sorted in one task.
+    """
+    rank = F.struct(
+        F.col("created_at").isNull().alias("_t_null"), "created_at", F.col("status").isNull().alias("_s_null"), "status"
+    )
+    best = friends.groupBy("user_id", "friend_id").agg(F.min(rank).alias("_best"))
+    return best.select("user_id", "friend_id", F.col("_best.status").alias("status"), F.col("_best.created_at").alias("created_at")).select(
+        *friends.columns
+    )
 
 
 def load_social_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
