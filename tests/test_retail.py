@@ -8,6 +8,7 @@ from decimal import Decimal
 from plaza.plans import retail
 
 def _shop(spark):
+    # Made-up customers, orders and products for these tests; no real people or shops.
     users = spark.createDataFrame(
         [(1, "An", "Hà Nội"), (2, "Bình", None), (3, "Chi", "Huế")],
         "user_id bigint, full_name string, hometown string",
