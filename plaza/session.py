@@ -27,11 +27,17 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with the recommended settings (tests, small runs)."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, event_log_dir: str | None = None) -> SparkSession:
+    """A local session with the recommended settings (tests, small runs).
+
+    With ``event_log_dir`` Spark writes its event log there, which holds the
+    stage and task times of every job (the web UI stays off).
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName("plaza")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if event_log_dir:
+        builder = builder.config("spark.eventLog.enabled", "true").config("spark.eventLog.dir", event_log_dir)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

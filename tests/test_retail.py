@@ -1,4 +1,4 @@
-"""Shop reports: each against its DuckDB statement, plus hand-worked small cases."""
+"""Shop reports: hand-worked small cases (the SQL statements are checked in test_sql_statements)."""
 
 from __future__ import annotations
 
