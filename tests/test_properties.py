@@ -151,3 +151,25 @@ def test_erase_equals_sequential(spark, post_authors, likes, comments, edges, er
         for r in accounts.erase_users(spark, spark_t).collect()
     }
     assert got == models.erase(pandas_t)
+
+
+name_pool = st.sampled_from(["an", "An", "Ân", "bình", "Binh", "BÌNH", "chi", "đức", "Duc", None])
+mail_pool = st.sampled_from(["a@x.vn", "A@X.VN", "b@x.vn", "bé@x.vn", "be@x.vn", "c@x.vn", None])
+
+
+@SETTINGS
+@given(reqs=st.lists(st.tuples(name_pool, mail_pool), min_size=1, max_size=14))
+def test_sign_ups_equal_sequential(spark, reqs):
+    import pandas as pd
+
+    from plaza.plans import accounts
+    from tests import models
+    from tests.test_small_cases import frame, req, user
+
+    # Made-up names and addresses that collide ignoring case and accents.
+    users = [user(1, "chi", email="c@x.vn")]
+    requests = [req(i + 1, "register_user", name=n, email=e) for i, (n, e) in enumerate(reqs)]
+    spark_t = {"users": frame(spark, "users", users), "requests": frame(spark, "requests", requests)}
+    pandas_t = {"users": pd.DataFrame(users), "requests": pd.DataFrame(requests)}
+    got = {r.seq: (r.accepted, r.reason, r.user_id) for r in accounts.register_users(spark, spark_t).collect()}
+    assert got == models.accounts(pandas_t, "register_user")
