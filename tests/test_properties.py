@@ -173,3 +173,36 @@ def test_sign_ups_equal_sequential(spark, reqs):
     pandas_t = {"users": pd.DataFrame(users), "requests": pd.DataFrame(requests)}
     got = {r.seq: (r.accepted, r.reason, r.user_id) for r in accounts.register_users(spark, spark_t).collect()}
     assert got == models.accounts(pandas_t, "register_user")
+
+
+@SETTINGS
+@given(
+    lines=st.lists(st.tuples(st.integers(1, 4), st.integers(-1, 9)), min_size=1, max_size=30),
+    stocks=st.tuples(st.integers(-3, 20), st.integers(0, 20), st.integers(0, 40)),
+)
+def test_reserve_stock_equals_sequential(spark, lines, stocks):
+    from decimal import Decimal
+
+    from plaza.plans import orders
+    from tests.test_small_cases import frame
+
+    # Made-up products 1-3 (product 4 is unknown) and order lines.
+    stock = {1: stocks[0], 2: stocks[1], 3: stocks[2]}
+    products = [{"product_id": p, "product_name": f"item {p}", "category_id": 1, "category_name": "c", "price": Decimal("1.00"), "stock": s}
+                for p, s in stock.items()]
+    rows = [{"line_id": i + 1, "order_id": 1, "product_id": p, "quantity": q, "unit_price": Decimal("1.00")} for i, (p, q) in enumerate(lines)]
+    t = {"products": frame(spark, "products", products), "purchase_lines": frame(spark, "purchase_lines", rows)}
+    left, want = dict(stock), {}
+    for r in rows:
+        p, q = r["product_id"], r["quantity"]
+        if p not in left:
+            want[r["line_id"]] = (False, "product_not_found", None)
+        elif q <= 0:
+            want[r["line_id"]] = (False, "invalid_quantity", left[p])
+        elif q > left[p]:
+            want[r["line_id"]] = (False, "insufficient_stock", left[p])
+        else:
+            left[p] -= q
+            want[r["line_id"]] = (True, None, left[p])
+    got = {r.line_id: (r.accepted, r.reason, r.stock_after) for r in orders.reserve_stock(spark, t).collect()}
+    assert got == want
