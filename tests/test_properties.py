@@ -206,3 +206,28 @@ def test_reserve_stock_equals_sequential(spark, lines, stocks):
             want[r["line_id"]] = (True, None, left[p])
     got = {r.line_id: (r.accepted, r.reason, r.stock_after) for r in orders.reserve_stock(spark, t).collect()}
     assert got == want
+
+
+@SETTINGS
+@given(
+    existing=st.lists(st.tuples(st.integers(1, 4), st.integers(1, 5)), max_size=6),
+    reqs=st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 5)), st.one_of(st.none(), st.integers(1, 5))), min_size=1, max_size=12),
+    allow_self=st.booleans(),
+)
+def test_likes_equal_sequential(spark, existing, reqs, allow_self):
+    import pandas as pd
+
+    from plaza.plans import posting
+    from tests import models
+    from tests.test_small_cases import T0, frame, req, user
+
+    # Made-up users 1-4 and posts 1-4 (author = post id); post 5 and user 5 are unknown.
+    users = [user(u) for u in (1, 2, 3, 4)]
+    posts = [{"post_id": p, "user_id": p, "content": "p", "created_at": T0, "like_count": 0, "comment_count": 0} for p in (1, 2, 3, 4)]
+    likes = [{"post_id": p, "user_id": u, "created_at": T0} for p, u in existing]
+    requests = [req(i + 1, "like_post", post_id=p, user_id=u) for i, (p, u) in enumerate(reqs)]
+    names = {"users": users, "posts": posts, "likes": likes, "requests": requests}
+    spark_t = {n: frame(spark, n, rows) for n, rows in names.items()}
+    pandas_t = {n: pd.DataFrame(rows, columns=[f.name for f in spark_t[n].schema.fields]) for n, rows in names.items()}
+    got = {r.seq: (r.accepted, r.reason) for r in posting.like_posts(spark, spark_t, allow_self=allow_self).collect()}
+    assert got == models.likes(pandas_t, allow_self)
