@@ -23,11 +23,13 @@ FOLLOW_STATUSES = ("pending", "accepted")
 
 
 def _lo(a: str, b: str) -> Column:
-    return F.least(a, b)
+    """Smaller id of an unordered pair; NULL when either id is NULL (``least`` alone would skip it)."""
+    return F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.least(a, b))
 
 
 def _hi(a: str, b: str) -> Column:
-    return F.greatest(a, b)
+    """Larger id of an unordered pair; NULL when either id is NULL."""
+    return F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.greatest(a, b))
 
 
 def _pair_requests(t, kind: str) -> DataFrame:

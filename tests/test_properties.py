@@ -231,3 +231,34 @@ def test_likes_equal_sequential(spark, existing, reqs, allow_self):
     pandas_t = {n: pd.DataFrame(rows, columns=[f.name for f in spark_t[n].schema.fields]) for n, rows in names.items()}
     got = {r.seq: (r.accepted, r.reason) for r in posting.like_posts(spark, spark_t, allow_self=allow_self).collect()}
     assert got == models.likes(pandas_t, allow_self)
+
+
+pair_ids = st.one_of(st.none(), st.integers(1, 5))
+
+
+@SETTINGS
+@given(
+    edges=st.lists(st.tuples(st.integers(1, 5), st.integers(1, 5), st.sampled_from(["pending", "accepted", None])), max_size=6),
+    reqs=st.lists(st.tuples(pair_ids, pair_ids), min_size=1, max_size=12),
+)
+def test_follow_and_requests_equal_sequential(spark, edges, reqs):
+    import pandas as pd
+
+    from plaza.plans import friendships
+    from tests import models
+    from tests.test_small_cases import T0, frame, req, user
+
+    # Made-up users 1-4 (user 5 is unknown) and edges between them.
+    users = [user(u) for u in (1, 2, 3, 4)]
+    friends = [{"user_id": a, "friend_id": b, "status": s, "created_at": T0} for a, b, s in edges]
+    for kind, job, model in (
+        ("follow_user", friendships.follow_users, models.follows),
+        ("send_friend_request", friendships.send_friend_requests, lambda t: models.friend_requests(t, False)),
+        ("send_unique_friend_request", friendships.send_unique_friend_requests, lambda t: models.friend_requests(t, True)),
+    ):
+        requests = [req(i + 1, kind, user_id=a, target_id=b) for i, (a, b) in enumerate(reqs)]
+        names = {"users": users, "friends": friends, "requests": requests}
+        spark_t = {n: frame(spark, n, rows) for n, rows in names.items()}
+        pandas_t = {n: pd.DataFrame(rows, columns=[f.name for f in spark_t[n].schema.fields]) for n, rows in names.items()}
+        got = {r.seq: (r.accepted, r.reason) for r in job(spark, spark_t).collect()}
+        assert got == model(pandas_t), kind
