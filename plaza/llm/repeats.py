@@ -22,44 +22,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaza.llm.common import read, settle
+from plaza.llm.common import read
+from plaza.llm.hashing import STEP, inverse, mixed, powers, word_hashes
 
 CHUNK_BYTES = 6 << 20
 # Differences of these positions give every value modulo 13; an anchor of 8 words at
 # one of them lies within any 20 words, as the next aligned one is at most 12 words away.
 PERIOD = 13
 COVER = (0, 1, 3, 9)
-BYTE_CODES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype="uint64")
-STEP = np.uint64(0x9E3779B97F4A7C15)
-
-
-def inverse(odd: int) -> np.uint64:
-    """The number that gives 1 when multiplied with ``odd`` modulo 2**64."""
-    return np.uint64(pow(int(odd), -1, 1 << 64))
-
-
-def powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n + 1, base, "uint64")
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spread every bit over the whole number, so that sums of such numbers have no structure."""
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of every word in ``data``, bytes of a text that ends in white space."""
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    edge = np.diff(np.concatenate([[True], space]).astype("int8"))
-    starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
-    up = powers(STEP, len(data))
-    sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum(BYTE_CODES[data] * up[:-1])])
-    back = powers(inverse(STEP), len(data))
-    return mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype("uint64")), starts
 
 
 def run_hashes(words: np.ndarray, length: int, seed: int) -> np.ndarray:
