@@ -11,7 +11,7 @@ share in toxic documents is learnt from labelled ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -224,6 +224,31 @@ def toxic_words(rows: DataFrame, model: np.ndarray) -> np.ndarray:
     return (counts[1] / (counts.sum(0) + DOUBT)).astype("float32")
 
 
+def scorer(docs: DataFrame, labels: DataFrame, most: int) -> Callable[[Column], Column]:
+    """A function from a column of texts to their scores, learnt from the corpus and its labels."""
+    model = letter_model(docs)
+    shares = toxic_words(labelled(docs, labels, quarter() < 2, most), model)
+    chances = calibration(labelled(docs, labels, quarter() == 3, most), model, shares)
+    # Most cells tell nothing; the others are sent along as pairs.
+    telling = np.flatnonzero(shares > 0.02)
+    values = shares[telling]
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = np.zeros(CELLS, "float32")
+        known[telling] = values
+        cells_of = WordCells(model)
+        for texts in batches:
+            found = [np.zeros(0)]
+            for part in slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), 0):
+                highest = highest_share(part.column(0), cells_of, known)
+                # The share itself orders documents of one level.
+                found.append(0.99 * chances[(highest * (len(chances) - 1)).astype("int64")] + 0.01 * highest)
+            yield pd.Series(np.concatenate(found))
+
+    return score
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> DataFrame:
     """Every document's (doc_id, held_out, score, predicted).
 
@@ -232,23 +257,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS
     and empty texts score lowest. Without toxic labels no text is predicted. Repeated rows get equal scores. Labels are
     used for learning only.
     """
-    model = letter_model(docs)
-    shares = toxic_words(labelled(docs, labels, quarter() < 2, most), model)
-    chances = calibration(labelled(docs, labels, quarter() == 3, most), model, shares)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells_of = WordCells(model)
-        for batch in batches:
-            for part in slices(batch, 1):
-                highest = highest_share(part.column(1), cells_of, shares)
-                # The share itself orders documents of one level.
-                score = 0.99 * chances[(highest * (len(chances) - 1)).astype("int64")] + 0.01 * highest
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(score)], ["doc_id", "score"])
-
-    scored = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, "doc_id bigint, score double")
+    score = scorer(docs, labels, most)
+    scored = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), score(F.col("text").cast("string")).alias("score"))
     return scored.select("doc_id", (quarter() == 2).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all ``documents``, learnt from ``labels``."""
     return score_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> DataFrame:
+    """``docs``, with the same columns, without those whose texts are predicted to be toxic."""
+    score = scorer(docs, labels, most)
+    scored = docs.select(F.struct("*").alias("row"), score(F.col("text").cast("string")).alias("score"))
+    return scored.where(F.col("score") < THRESHOLD).select("row.*")
