@@ -25,10 +25,12 @@ MOST_CLUSTERS = 2_000
 PART_ROWS = 2_000
 AUDITED = 200
 RECALL = 0.98
-DEGREE = 24
-NEAREST, RANDOM = 40, 24
+DEGREE = 20
+NEAREST, RANDOM = 32, 16
 ALPHA = 1.2
-BEAM = 16
+BEAM = 12
+# Walks compute in single precision; what they find is verified in double.
+SLACK = 1e-4
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -48,6 +50,7 @@ def pruned_graph(x: np.ndarray) -> np.ndarray:
         pool = np.concatenate([near, draw.integers(0, n, (len(rows), RANDOM))], 1)
         far = 1 - np.take_along_axis(close, pool, 1)
         far[pool == rows[:, None]] = np.inf
+        vectors = x[pool]
         for slot in range(DEGREE):
             best = far.argmin(1)
             open_ = np.isfinite(far[np.arange(len(rows)), best])
@@ -55,7 +58,7 @@ def pruned_graph(x: np.ndarray) -> np.ndarray:
                 break
             chosen = pool[np.arange(len(rows)), best]
             graph[rows[open_], slot] = chosen[open_]
-            between = 1 - np.einsum("rpd,rd->rp", x[pool], x[chosen])
+            between = 1 - (vectors @ x[chosen][:, :, None])[:, :, 0]
             far[(ALPHA * between <= far) | (pool == chosen[:, None])] = np.inf
     return graph
 
@@ -78,7 +81,7 @@ def search(x: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, cosine:
         seen[:, medoid] = True
         every = np.arange(len(q))
         reached = np.zeros((len(q), n), bool)
-        reached[:, medoid] = score[:, 0] >= cosine - 1e-6
+        reached[:, medoid] = score[:, 0] >= cosine - SLACK
         while True:
             waiting = np.where(done[every[:, None], near] | (score < -1.5), -3, score)
             best = waiting.argmax(1)
@@ -89,10 +92,10 @@ def search(x: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, cosine:
             done[active, at] = True
             to = table[at]
             new = (to >= 0) & ~seen[active[:, None], to]
-            close = np.where(new, np.einsum("rpd,rd->rp", x[to], q[active]), -2)
+            close = np.where(new, (x[to] @ q[active][:, :, None])[:, :, 0], -2)
             a, b = np.nonzero(new)
             seen[active[a], to[a, b]] = True
-            hit = close[a, b] >= cosine - 1e-6
+            hit = close[a, b] >= cosine - SLACK
             reached[active[a[hit]], to[a[hit], b[hit]]] = True
             pool, scores = np.concatenate([near[active], to], 1), np.concatenate([score[active], close], 1)
             order = np.argsort(-scores, axis=1, kind="stable")[:, :BEAM]
@@ -104,7 +107,7 @@ def search(x: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, cosine:
             a, b = np.nonzero((expand >= 0) & ~reached[who[:, None], expand])
             pairs = np.unique(who[a] * n + expand[a, b])
             who, where = pairs // n, pairs % n
-            hit = np.concatenate([np.einsum("rd,rd->r", q[who[i : i + 50_000]], x[where[i : i + 50_000]]) for i in range(0, len(who), 50_000)] or [np.zeros(0)]) >= cosine - 1e-6
+            hit = np.concatenate([np.einsum("rd,rd->r", q[who[i : i + 50_000]], x[where[i : i + 50_000]]) for i in range(0, len(who), 50_000)] or [np.zeros(0)]) >= cosine - SLACK
             who, where = who[hit], where[hit]
             reached[who, where] = True
             found.append((who + start, where))
@@ -133,7 +136,7 @@ def linked_vectors(dealt: DataFrame, cosine: float) -> DataFrame:
     dealt = settle(dealt.join(F.broadcast(sizes), "cluster").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts"))), "parts")
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
-        graph, nodes = pruned_graph(unit(matrix(rows["vector"]))), rows["node"].to_numpy()
+        graph, nodes = pruned_graph(unit(matrix(rows["vector"])).astype("float32")), rows["node"].to_numpy()
         return pd.DataFrame({"node": nodes, "near": [nodes[g[g >= 0]] for g in graph]})
 
     lists = dealt.groupBy("cluster", "part").applyInPandas(build, "node bigint, near array<bigint>")
@@ -156,7 +159,7 @@ def linked_vectors(dealt: DataFrame, cosine: float) -> DataFrame:
         a, b = np.repeat(np.arange(len(x)), [len(g) for g in graph]), np.concatenate(graph)
         both = np.unique(np.concatenate([a * len(x) + b, b * len(x) + a]))
         graph = np.split(both % len(x), np.searchsorted(both // len(x), np.arange(1, len(x))))
-        who, where = search(x, graph, q, cosine)
+        who, where = search(x.astype("float32"), graph, q.astype("float32"), cosine)
         true = np.concatenate([np.einsum("rd,rd->r", q[who[i : i + 50_000]], x[where[i : i + 50_000]]) for i in range(0, len(who), 50_000)] or [np.zeros(0)]) >= cosine
         true &= asked[who] != nodes[where]
         who, where = who[true], where[true]
@@ -197,7 +200,7 @@ def audit(vectors: DataFrame, found: DataFrame, cosine: float, most: int = AUDIT
     return (total["found"] or 0) / total["all_links"] if total["all_links"] else 1.0
 
 
-def near_vectors(rows: DataFrame, cosine: float = 0.9, overlap: float = 0.12) -> DataFrame:
+def near_vectors(rows: DataFrame, cosine: float = 0.9, overlap: float = 0.08) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``rows`` (``vec_id``, ``embedding``).
 
     Two vectors are linked if their cosine is at least ``cosine``; components
