@@ -74,7 +74,7 @@ def running_sum(
     )
 
 
-def accept_on_two_keys(candidates: DataFrame, key_a: str, key_b: str, order: str = "seq", max_rounds: int = 1000) -> DataFrame:
+def accept_on_two_keys(candidates: DataFrame, key_a: str, key_b: str, order: str = "seq") -> DataFrame:
     """Requests accepted when each reserves both keys and an earlier accepted request blocks later ones.
 
     ``candidates`` holds only requests that pass every order-independent guard
@@ -91,9 +91,10 @@ def accept_on_two_keys(candidates: DataFrame, key_a: str, key_b: str, order: str
     alone = counted.where((F.col("_na") == 1) & (F.col("_nb") == 1)).select(order, key_a, key_b)
     remaining = counted.where((F.col("_na") > 1) | (F.col("_nb") > 1)).select(order, key_a, key_b)
     parts: list[DataFrame] = [alone]
-    for round_no in range(2, max_rounds + 2):
-        if remaining.isEmpty():
-            break
+    round_no = 1
+    # Each round decides at least the earliest request that is left, so the loop ends.
+    while not remaining.isEmpty():
+        round_no += 1
         first_a = remaining.groupBy(key_a).agg(F.min(order).alias("_fa"))
         first_b = remaining.groupBy(key_b).agg(F.min(order).alias("_fb"))
         winner = (F.col(order) == F.col("_fa")) & (F.col(order) == F.col("_fb"))

@@ -23,8 +23,12 @@ VALID_ENTITIES = ("post", "like", "follow", "user")
 
 
 def distinct_changes(change_feed: DataFrame) -> DataFrame:
-    """One row per seq with ``op`` lower-cased (redelivered rows are exact copies)."""
-    return change_feed.dropDuplicates(["seq"]).withColumn("op", F.lower("op"))
+    """One row per seq with ``op`` lower-cased.
+
+    Redelivered rows are exact copies, so whole rows are compared; a job's
+    filters then apply before copies are removed, and nothing is sorted.
+    """
+    return change_feed.distinct().withColumn("op", F.lower("op"))
 
 
 def _changes(t) -> DataFrame:

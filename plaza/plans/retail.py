@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -309,6 +309,13 @@ LIMIT 5
 """
 
 
+def _mean_cents(total: str, count: str) -> Column:
+    """``total / count`` rounded once to cents, halves away from zero, by whole-number division."""
+    cents = f"CAST(abs({total}) * 100 AS BIGINT)"
+    rounded = F.expr(f"(2 * {cents} + {count}) div (2 * {count})")
+    return ((F.signum(F.col(total)).cast("int") * rounded).cast("decimal(18,0)") / 100).cast("decimal(13,2)")
+
+
 def vip_customers(
     spark: SparkSession,
     source: Source,
@@ -328,7 +335,7 @@ def vip_customers(
         .agg(
             F.count(F.lit(1)).alias("order_count"),
             F.sum("total_amount").alias("total_spend"),
-            F.avg("total_amount").alias("avg_amount"),
+            F.count("total_amount").alias("amounts"),
         )
         .where((F.col("order_count") >= min_orders) & (F.col("total_spend") > F.lit(Decimal(over))))
     )
@@ -341,7 +348,7 @@ def vip_customers(
             "hometown",
             F.col("order_count").cast("bigint"),
             F.col("total_spend").cast(MONEY_SUM),
-            F.round("avg_amount", 2).cast("decimal(13,2)").alias("avg_amount"),
+            _mean_cents("total_spend", "amounts").alias("avg_amount"),
         )
         .orderBy(F.desc("total_spend"), "user_id")
     )
@@ -409,11 +416,15 @@ WHERE product_id IN (SELECT product_id FROM purchase_lines)
 """
 
 
+def _above_mean(df: DataFrame, amount: str) -> Column:
+    """Whether ``amount`` is above the mean of its column; compares products, as a quotient would be rounded."""
+    return F.col(amount) * df.select(F.count(amount)).scalar() > df.select(F.sum(amount)).scalar()
+
+
 def orders_above_average(spark: SparkSession, source: Source) -> DataFrame:
     """Orders whose amount is strictly above the mean of all non-null amounts."""
     t = open_tables(spark, source)
-    mean = t.purchases.select(F.avg("total_amount")).scalar()
-    return t.purchases.where(F.col("total_amount") > mean).select("order_id", "customer_id", "total_amount")
+    return t.purchases.where(_above_mean(t.purchases, "total_amount")).select("order_id", "customer_id", "total_amount")
 
 
 ORDERS_ABOVE_AVERAGE_SQL = """
@@ -445,8 +456,7 @@ def above_average_spenders(spark: SparkSession, source: Source) -> DataFrame:
     """Customers whose total spend is above the mean of all buyers' totals."""
     t = open_tables(spark, source)
     totals = _customer_totals(t)
-    mean = totals.select(F.avg("total_spend")).scalar()
-    return totals.where(F.col("total_spend") > mean)
+    return totals.where(_above_mean(totals, "total_spend"))
 
 
 ABOVE_AVERAGE_SPENDERS_SQL = """
@@ -531,8 +541,7 @@ ORDER BY avg_price DESC NULLS LAST, category_id
 def products_above_average(spark: SparkSession, source: Source) -> DataFrame:
     """Products priced strictly above the mean price."""
     t = open_tables(spark, source)
-    mean = t.products.select(F.avg("price")).scalar()
-    return t.products.where(F.col("price") > mean).select("product_id", "product_name", "price")
+    return t.products.where(_above_mean(t.products, "price")).select("product_id", "product_name", "price")
 
 
 PRODUCTS_ABOVE_AVERAGE_SQL = """
@@ -564,8 +573,10 @@ def top_category_buyers(spark: SparkSession, source: Source) -> DataFrame:
     top = (
         t.products.where(F.col("category_id").isNotNull())
         .groupBy("category_id")
-        .agg(F.avg("price").alias("mean_price"))
-        .orderBy(F.desc_nulls_last("mean_price"), "category_id")
+        .agg(F.sum(F.col("price") * 100).cast("bigint").alias("cents"), F.count("price").alias("prices"))
+        # Whole cents first, then what is left of the division: no two different means tie.
+        .withColumn("part", F.expr("CAST(cents % prices AS DECIMAL(18,0)) / CAST(prices AS DECIMAL(18,0))"))
+        .orderBy(F.expr("cents div prices").desc_nulls_last(), F.desc_nulls_last("part"), "category_id")
         .limit(1)
         .select("category_id")
     )
