@@ -36,7 +36,7 @@ def run_hashes(words: np.ndarray, length: int, seed: int) -> np.ndarray:
     """Hash of the ``length`` words from each position on, but for the last positions, which have fewer."""
     if len(words) < length:
         return np.zeros(0, "uint64")
-    base = np.uint64(2 * seed + 1) * STEP
+    base = np.uint64((2 * seed + 1) * int(STEP) % (1 << 64))
     up, back = powers(base, len(words)), powers(inverse(base), len(words))
     sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum(mixed(words + np.uint64(seed)) * up[:-1])])
     return mixed((sums[length:] - sums[:-length]) * back[: len(words) - length + 1])
