@@ -23,16 +23,6 @@ def folded(c: Column | str, rtrim: bool = False) -> Column:
     return F.collate(_col(c), FOLD_RTRIM if rtrim else FOLD)
 
 
-def same_text(a: Column | str, b: Column | str, rtrim: bool = False) -> Column:
-    """True when two texts are equal ignoring case and accents; NULL when either is NULL."""
-    return folded(a, rtrim) == folded(b, rtrim)
-
-
 def contains_text(haystack: Column | str, needle: str) -> Column:
     """True when ``needle`` appears anywhere in the column, ignoring case and accents."""
     return F.contains(folded(haystack), F.lit(needle))
-
-
-def lowered_equals(c: Column | str, value: str) -> Column:
-    """Case-insensitive equality with a literal (statuses, ops, actions)."""
-    return F.lower(_col(c)) == F.lit(value.lower())

@@ -22,15 +22,6 @@ def not_in(left: DataFrame, column: str, right: DataFrame, right_column: str | N
     return kept.where(F.col(column).isNotNull() & (F.coalesce(right_has_null, F.lit(0)) == 0))
 
 
-def unordered_pair(a: str, b: str) -> list[Column]:
-    """An equi-join key for "either direction": (least, greatest) instead of an OR condition.
-
-    Both parts are NULL when either id is NULL, so a missing id never pairs.
-    """
-    both = F.col(a).isNotNull() & F.col(b).isNotNull()
-    return [F.when(both, F.least(a, b)).alias("_pair_lo"), F.when(both, F.greatest(a, b)).alias("_pair_hi")]
-
-
 def insert_ignore(target: DataFrame, rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """``target`` plus the rows whose key is new; the existing row wins, then the earliest by ``order``.
 
