@@ -20,6 +20,7 @@ from plaza.llm.common import WORD, read, settle, text_key
 
 WORDS = 5
 SIMILARITY = 0.8
+SPACE = r"[\x20\x09-\x0D]+"
 # Rarity is counted in so many cells by hash: a fixed size, whatever the corpus.
 CELLS = 1 << 14
 LAST = (1 << 63) - 1
@@ -30,11 +31,16 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def words_of(line: Column | str) -> Column:
+    """The words of a line, in order."""
+    return F.array_remove(F.split(line, SPACE), "")
+
+
 def shingles(line: Column | str, words: int) -> Column:
     """Hashes of the line's runs of ``words`` words; a shorter line is one run."""
     starts = lambda found: F.sequence(F.lit(1), F.greatest(F.size(found) - words + 1, F.lit(1)))
     hashes = lambda found: F.transform(starts(found), lambda i: F.xxhash64(F.slice(found, i, words)))
-    return once(F.transform(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w)), hashes)
+    return once(F.transform(words_of(line), lambda w: F.xxhash64(w)), hashes)
 
 
 def occurrences(rows: DataFrame) -> DataFrame:
@@ -44,8 +50,14 @@ def occurrences(rows: DataFrame) -> DataFrame:
 
 
 def rarity(rows: DataFrame, words: int) -> Column:
-    """An array with, for each cell of shingles, how often they occur in the corpus."""
-    cells = rows.select(F.explode(F.split("text", "\n")).alias("line")).select(F.explode(shingles("line", words)).alias("s"))
+    """An array with, for each cell of shingles, how often they occur in the corpus.
+
+    The hashes are those of ``shingles``, one row each, which Spark compiles.
+    """
+    lines = rows.select(F.explode(F.split("text", "\n")).alias("line")).select(words_of("line").alias("w"))
+    runs = lines.select("w", F.explode(F.sequence(F.lit(0), F.greatest(F.size("w") - words, F.lit(0)))).alias("i"))
+    word = lambda k: F.get("w", F.col("i") + k)
+    cells = runs.select(F.xxhash64(*[F.when(word(k).isNotNull(), F.xxhash64(word(k))) for k in range(words)]).alias("s"))
     counts = cells.groupBy(F.pmod("s", F.lit(CELLS)).alias("cell")).agg(F.count(F.lit(1)).alias("n"))
     table = [0] * CELLS
     for row in counts.collect():
@@ -54,47 +66,78 @@ def rarity(rows: DataFrame, words: int) -> Column:
 
 
 def line_sets(rows: DataFrame, places: DataFrame, counts: Column, words: int) -> DataFrame:
-    """(hash, tokens) of the lines at ``places`` (id, key, line): their shingles, rarest first.
+    """(at, tokens) of the lines at ``places`` (id, key, line): their shingles, rarest first.
 
     A token holds the count of its cell in its upper bits and the shingle's
     hash in the lower 44, so that sorting the numbers sorts by rarity.
     """
     wanted = places.groupBy("id", "key").agg(F.collect_list("line").alias("at"))
-    lines = rows.join(wanted, ["id", "key"]).select(F.explode(once(F.split("text", "\n"), lambda lines: F.transform("at", lambda i: lines[i]))).alias("line"))
+    numbered = once(F.split("text", "\n"), lambda lines: F.transform("at", lambda i: F.struct(i.alias("line"), lines[i].alias("text"))))
+    lines = rows.join(wanted, ["id", "key"]).select("id", "key", F.explode(numbered).alias("l")).select("id", "key", "l.line", "l.text")
     token = lambda s: F.shiftleft(F.least(counts[F.pmod(s, F.lit(CELLS)).cast("int")], F.lit((1 << 19) - 1)), 44).bitwiseOR(F.shiftrightunsigned(s, 20))
-    return lines.select(F.xxhash64("line").alias("hash"), F.array_sort(F.array_distinct(F.transform(shingles("line", words), token))).alias("tokens"))
+    return lines.select(F.struct("id", "key", "line").alias("at"), F.sort_array(F.array_distinct(F.transform(shingles("text", words), token))).alias("tokens"))
 
 
-def similar_lines(sets: DataFrame, similarity: float) -> DataFrame:
-    """(a, b), hashes of lines that may be similar enough, a < b."""
+def shared_prefixes(sets: DataFrame, similarity: float) -> DataFrame:
+    """(token, line, lead) for each token in a line's prefix that is in another line's too.
+
+    ``line`` and ``lead`` hold a line's place, its number of tokens and the
+    token's position among them; ``lead`` is the earliest line with the token.
+    """
     size = F.size("tokens")
     first = (size - F.ceil(size * F.lit(similarity)) + 1).cast("int")
-    prefix = sets.select("hash", size.alias("size"), F.posexplode(F.slice("tokens", F.lit(1), first)).alias("place", "token"))
-    a, b = prefix.alias("a"), prefix.alias("b")
-    needed = (F.col("a.size") + F.col("b.size")) * F.lit(similarity / (1 + similarity))
-    following = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    near = (F.col("a.hash") < F.col("b.hash")) & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * F.lit(similarity)) & (following >= needed - 1e-6)
-    # The shared shingle counted is the first, so all others that are shared follow it.
-    return a.join(b, (F.col("a.token") == F.col("b.token")) & near).select(F.col("a.hash").alias("a"), F.col("b.hash").alias("b")).distinct()
+    entries = sets.select("at", size.alias("size"), F.posexplode(F.slice("tokens", F.lit(1), first)).alias("place", "token"))
+    entries = settle(entries.select("token", F.struct("at", "size", "place").alias("line")), "prefixes")
+    leads = entries.groupBy("token").agg(F.min("line").alias("lead"), F.max("line").alias("last")).where("lead.at < last.at").drop("last")
+    return settle(entries.join(leads, "token").distinct(), "shared-prefixes")
+
+
+def near(a: str, b: str, similarity: float) -> Column:
+    """Whether the line ``a`` is earlier than ``b`` and sizes and positions allow enough shared tokens.
+
+    The shared token looked at is the first, so all others that are shared follow it.
+    """
+    size = [F.col(f"{x}.size") for x in (a, b)]
+    following = F.least(*[F.col(f"{x}.size") - F.col(f"{x}.place") for x in (a, b)])
+    enough = following >= (size[0] + size[1]) * F.lit(similarity / (1 + similarity)) - 1e-6
+    return (F.col(f"{a}.at") < F.col(f"{b}.at")) & (F.least(*size) >= F.greatest(*size) * F.lit(similarity) - 1e-6) & enough
+
+
+def later_matches(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The places (at) of lines whose whole sets match that of the earlier line they are paired with."""
+    sides = [sets.select(F.col("at").alias(s), F.col("tokens").alias(f"{s}_tokens")) for s in ("earlier", "later")]
+    shared = F.size(F.array_intersect("earlier_tokens", "later_tokens"))
+    same = shared >= (F.size("earlier_tokens") + F.size("later_tokens") - shared) * F.lit(similarity) - 1e-9
+    return pairs.distinct().join(sides[0], "earlier").join(sides[1], "later").where(same).select(F.col("later").alias("at")).distinct()
+
+
+def similar_to_earlier(rows: DataFrame, places: DataFrame, counts: Column, words: int, similarity: float) -> DataFrame:
+    """Those of ``places``, as (at), whose line is similar to that of an earlier place.
+
+    One match is enough to remove a line. So each line is first compared with
+    the earliest line under each of its tokens, which settles most lines of a
+    large group of near copies at one comparison a token. Only those that are
+    left are compared with every earlier line that shares a token.
+    """
+    shared = shared_prefixes(line_sets(rows, places, counts, words), similarity)
+    members = shared.select("line.at").distinct().select("at.*")
+    sets = settle(line_sets(rows, members, counts, words).dropDuplicates(["at"]), "line-sets")
+    pair = lambda a, b: [F.col(f"{a}.at").alias("earlier"), F.col(f"{b}.at").alias("later")]
+    led = settle(later_matches(shared.where(near("lead", "line", similarity)).select(*pair("lead", "line")), sets, similarity), "led-lines")
+    left = shared.withColumn("at", F.col("line.at")).join(led, "at", "left_anti").select("token", F.col("line").alias("b"), "lead")
+    others = shared.where("line.at <> lead.at").select("token", F.col("line").alias("a"))
+    pairs = others.join(left, "token").where(near("a", "b", similarity)).select(*pair("a", "b"))
+    return led.unionByName(later_matches(pairs, sets, similarity))
 
 
 def mark_lines(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """The rows of ``docs`` with two keys, and (id, key, gone): the numbers of the lines to remove."""
     rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)).alias("id"), text_key().alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = settle(occurrences(rows), "lines")
-    first = settle(found.groupBy("hash").agg(F.min(F.struct("id", "key", "line")).alias("first")), "first-lines")
-    counts = rarity(rows, words)
-    pairs = similar_lines(line_sets(rows, first.select("first.*"), counts, words), similarity)
-    pairs = settle(pairs, "similar-lines")
-    members = pairs.select(F.col("a").alias("hash")).unionByName(pairs.select(F.col("b").alias("hash"))).distinct()
-    sets = line_sets(rows, first.join(members, "hash").select("first.*"), counts, words).join(first, "hash")
-    sets = settle(sets, "line-sets")
-    sides = [sets.select(F.col("hash").alias(s), F.col("tokens").alias(f"{s}_tokens"), F.col("first").alias(f"{s}_first")) for s in "ab"]
-    shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    same = shared >= (F.size("a_tokens") + F.size("b_tokens") - shared) * F.lit(similarity) - 1e-9
-    later = pairs.join(sides[0], "a").join(sides[1], "b").where(same).select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("hash"))
-    judged = first.join(later.distinct().withColumn("later", F.lit(True)), "hash", "left")
-    gone = found.join(judged, "hash").where(F.col("later") | (F.struct("id", "key", "line") != F.col("first")))
+    first = settle(found.groupBy("hash").agg(F.min(F.struct("id", "key", "line")).alias("at")), "first-lines")
+    later = similar_to_earlier(rows, first.select("at.*"), rarity(rows, words), words, similarity)
+    judged = first.join(later.withColumn("later", F.lit(True)), "at", "left")
+    gone = found.join(judged, "hash").where(F.col("later") | (F.struct("id", "key", "line") != F.col("at")))
     return rows, gone.groupBy("id", "key").agg(F.collect_set("line").alias("gone"))
 
 
