@@ -2,9 +2,8 @@
 
 The rules are those the operational store declared: keys, uniqueness ignoring case and
 accents, value lists, lengths, checks, references and required columns.
-Validation reports violations per (table, rule) with zeros, and with
-``output`` writes the passing rows and a quarantine of failing rows with the
-rules they break.
+Validation reports violations per (table, rule) with zeros, and writes the
+passing rows and a quarantine of failing rows with the rules they break.
 """
 
 from __future__ import annotations
@@ -13,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaza.operators import quality as q
-from plaza.sources.catalog import Source, column_names, open_tables
-from plaza.sources.sinks import write_tables
+from plaza.session import scratch_path
+from plaza.sources.catalog import Source, Tables, column_names, open_tables
+from plaza.sources.sinks import read_back, write_new, write_tables
 
 
 def _columns(name: str) -> list[str]:
@@ -97,32 +97,35 @@ def shop_rules(t) -> dict[str, list[q.Rule]]:
     }
 
 
-def _validate(t, rules: dict[str, list[q.Rule]], output: str | None) -> DataFrame:
+def validate(t: Tables, rules: dict[str, list[q.Rule]], output: str | None) -> DataFrame:
+    """Violations per (table, rule); passing rows and a quarantine go to ``output``, or else to scratch storage.
+
+    Each table's rules are worked out once and stored, then counted and split.
+    """
     report = None
     frames = {}
     for name, table_rules in rules.items():
         evaluated = q.evaluate(t[name], table_rules)
+        stored = scratch_path(t.spark, f"{name}-evaluated")
+        write_new(evaluated, stored)
+        evaluated = read_back(evaluated, stored)
         counts = q.violation_counts(name, evaluated, table_rules)
         report = counts if report is None else report.unionByName(counts)
-        if output is not None:
-            passing, failing = q.split_valid(evaluated, _columns(name))
-            frames[name] = passing
-            frames[f"{name}_quarantine"] = failing
-    if output is not None:
-        write_tables(frames, output)
+        frames[name], frames[f"{name}_quarantine"] = q.split_valid(evaluated, _columns(name))
+    write_tables(frames, output or scratch_path(t.spark, "validated"))
     return report
 
 
 def validate_social_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Violations per (table, rule) for the six social tables, zeros included."""
     t = open_tables(spark, source)
-    return _validate(t, social_rules(t), output)
+    return validate(t, social_rules(t), output)
 
 
 def validate_shop_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Violations per (table, rule) for the four shop tables, zeros included."""
     t = open_tables(spark, source)
-    return _validate(t, shop_rules(t), output)
+    return validate(t, shop_rules(t), output)
 
 
 # ---------------------------------------------------------------- recounts
@@ -220,6 +223,31 @@ FROM s
 """
 
 
+def recount_order_totals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Each order's total, summed anew from its lines at their own prices; ``changed`` flags stale ones.
+
+    Writes ``purchases`` with the new totals to ``output`` or else to the
+    session's shared scratch folder.
+    """
+    t = open_tables(spark, source)
+    lines = t.purchase_lines.groupBy("order_id").agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_total"))
+    fresh = t.purchases.join(lines, "order_id", "left").withColumn("_total", F.coalesce("_total", F.lit(0)).cast("decimal(33,2)"))
+    purchases = fresh.select(*[F.col("_total").alias(c) if c == "total_amount" else c for c in t.purchases.columns], ~F.col("total_amount").eqNullSafe(F.col("_total")))
+    flagged = purchases.toDF(*t.purchases.columns, "changed")
+    stored = scratch_path(spark, "order-totals")
+    write_new(flagged, stored)
+    flagged = read_back(flagged, stored)
+    write_tables({"purchases": flagged.drop("changed")}, output or scratch_path(spark, "recounted"))
+    return flagged.select("order_id", "total_amount", "changed")
+
+
+RECOUNT_ORDER_TOTALS_SQL = """
+WITH l AS (SELECT order_id, sum(quantity * unit_price) AS total FROM purchase_lines GROUP BY order_id)
+SELECT p.order_id, CAST(coalesce(l.total, 0) AS DECIMAL(33,2)), p.total_amount IS DISTINCT FROM coalesce(l.total, 0)
+FROM purchases p LEFT JOIN l ON l.order_id = p.order_id
+"""
+
+
 # ---------------------------------------------------------------- SQL statements of the validations (DuckDB)
 
 _FOLD = "lower(strip_accents(replace(replace({0}, 'Đ', 'D'), 'đ', 'd')))"

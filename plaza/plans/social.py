@@ -655,3 +655,28 @@ SELECT DISTINCT a, b FROM (
   SELECT friend_id, user_id FROM friends WHERE lower(status) = 'accepted' AND user_id <> friend_id
 ) x
 """
+
+
+def friend_feed(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
+    """The newest ``k`` posts by each user's accepted friends, numbered from the newest.
+
+    Only an author's newest ``k`` posts can be in a feed, so posts are cut to
+    those before they meet the friends.
+    """
+    t = open_tables(spark, source)
+    newest = [F.desc("created_at"), F.desc("post_id")]
+    posts = t.posts.select(F.col("user_id").alias("friend_id"), "post_id", "created_at")
+    recent = top_n_per_group(posts, ["friend_id"], newest, k, salt=["post_id"], rank_col="_place").drop("_place")
+    readers = accepted_friends(spark, t).join(t.users.select("user_id"), "user_id", "left_semi")
+    feed = top_n_per_group(readers.join(recent, "friend_id"), ["user_id"], newest, k, salt=["post_id"], rank_col="position")
+    return feed.select("user_id", "position", "post_id", F.col("friend_id").alias("author_id"), "created_at")
+
+
+FRIEND_FEED_SQL = """
+WITH f AS (
+  SELECT user_id AS a, friend_id AS b FROM friends WHERE lower(status) = 'accepted' AND user_id <> friend_id
+  UNION SELECT friend_id, user_id FROM friends WHERE lower(status) = 'accepted' AND user_id <> friend_id
+)
+SELECT f.a, row_number() OVER (PARTITION BY f.a ORDER BY p.created_at DESC, p.post_id DESC) AS position, p.post_id, p.user_id, p.created_at
+FROM f JOIN posts p ON p.user_id = f.b WHERE f.a IN (SELECT user_id FROM users) QUALIFY position <= 10
+"""

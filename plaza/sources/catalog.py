@@ -62,6 +62,10 @@ SCHEMAS: dict[str, str] = {
     "purchase_lines": (
         "line_id bigint, order_id bigint, product_id bigint, quantity int, unit_price decimal(12,2)"
     ),
+    "student": "student_id bigint, full_name string, birth_date date, email string",
+    "course": "course_id bigint, course_name string, description string, sessions int",
+    "enrollment": "student_id bigint, course_id bigint, enroll_date date",
+    "result": "student_id bigint, course_id bigint, mid_term_score decimal(4,2), final_score decimal(4,2)",
     "notifications": (
         "notification_id bigint, user_id bigint, type string, content string, is_read boolean, "
         "created_at timestamp_ntz"
