@@ -6,7 +6,8 @@ shingles are, must share one among the first few (the prefix filter), so only
 those are joined. Sizes that are too different, and shingles that stand too
 late in both sets for enough others to follow, are passed over; what is left
 is verified on the whole sets. Equal lines are one entry throughout, however
-often they occur. All of it is DataFrame work.
+often they occur, and lines that match the earliest one under a shingle are not
+compared further. All of it is DataFrame work.
 """
 
 from __future__ import annotations

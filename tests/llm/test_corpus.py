@@ -93,7 +93,8 @@ def test_fingerprints_and_groups(docs, rows):
     assert sorted(r["doc_id"] for r in twice.collect()) == sorted(set(groups.values())) and twice.columns == docs.columns
 
 
-def test_similar_lines(docs, rows):
+def without_similar_lines(rows):
+    """What ``remove_similar_lines`` returns, by comparing every line with all earlier ones."""
     shingles = lambda w: {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))}
     seen, wanted = [], {}
     for row in rows:
@@ -106,7 +107,20 @@ def test_similar_lines(docs, rows):
             if words:
                 seen.append(s)
         wanted[row[0]] = "\n".join(kept)
+    return wanted
+
+
+def test_similar_lines(docs, rows):
+    assert {r["doc_id"]: r["text"] for r in lines.remove_similar_lines(docs).collect()} == without_similar_lines(rows)
+
+
+def test_lines_that_drift_from_the_first(spark):
+    # Made-up lines: each matches the two before it, but only two match the earliest.
+    rows = [(n, " ".join(f"w{i}" for i in range(3 * n, 3 * n + 60))) for n in range(12)]
+    wanted = without_similar_lines(rows)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert {r["doc_id"]: r["text"] for r in lines.remove_similar_lines(docs).collect()} == wanted
+    assert [n for n, text in wanted.items() if text] == [0]
 
 
 def test_mix_meets_its_budgets(docs):
