@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from plaza.session import cut_lineage
+
 
 def default_buckets(df: DataFrame) -> int:
     """A bucket count that follows the session's shuffle parallelism."""
@@ -61,7 +63,17 @@ def range_bucket(df: DataFrame, key: str, buckets: int) -> Column:
     return F.least(F.floor((F.col(key) - lo) / width), F.lit(buckets - 1)).cast("bigint")
 
 
+def with_bucket(df: DataFrame, key: str, buckets: int, name: str = "_bucket") -> DataFrame:
+    """``df`` with a bucket number that grows with ``key``; buckets hold about as many rows each.
+
+    Spark samples the keys for the bounds, so one far-off key does not push the
+    rest into one bucket. The result is stored, which fixes the buckets and
+    spares later steps the work behind ``df``.
+    """
+    return cut_lineage(df.repartitionByRange(buckets, key).withColumn(name, F.spark_partition_id()))
+
+
 def number_by_key(df: DataFrame, key: str, start: Column | int = 1, name: str = "row_id", buckets: int | None = None) -> DataFrame:
     """Number rows by ascending unique ``key``, gap-free from ``start``."""
-    n = buckets or default_buckets(df)
-    return number_rows(df, range_bucket(df, key, n), [F.col(key)], start, name)
+    rows = with_bucket(df, key, buckets or default_buckets(df))
+    return number_rows(rows, F.col("_bucket"), [F.col(key)], start, name)

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaza.functions.text import folded
-from plaza.operators.skew import join_hot_keys
 
 
 @dataclass
@@ -53,9 +52,6 @@ def primary_key(columns: Sequence[str]) -> Rule:
 
     def prepare(df: DataFrame) -> DataFrame:
         counts = df.groupBy(*columns).agg(F.count(F.lit(1)).alias(flag))
-        if len(columns) == 1:
-            # A key shared by very many rows meets its count by a bounded broadcast.
-            return join_hot_keys(df, counts, columns[0], "left")
         return df.join(counts, list(columns), "left")
 
     any_null = F.lit(False)

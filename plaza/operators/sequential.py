@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from plaza.operators.ids import default_buckets, range_bucket
+from plaza.operators.ids import default_buckets, with_bucket
 from plaza.session import cut_lineage
 
 
@@ -59,9 +59,12 @@ def running_sum(
     (at most ``buckets`` rows per key) gives each chunk its offset. A key
     holding a third of all rows is spread over every chunk.
     """
-    n = buckets or default_buckets(df)
-    val = F.coalesce(F.col(value) if isinstance(value, str) else value, F.lit(0))
-    d = df.withColumn("_v", val).withColumn("_chunk", range_bucket(df, order, n))
+    return _sum_in_chunks(with_bucket(df, order, buckets or default_buckets(df), "_chunk"), keys, order, value, out).drop("_chunk")
+
+
+def _sum_in_chunks(df: DataFrame, keys: Sequence[str], order: str, value: Column | str, out: str) -> DataFrame:
+    """The running sum of rows whose ``_chunk`` grows with ``order``."""
+    d = df.withColumn("_v", F.coalesce(F.col(value) if isinstance(value, str) else value, F.lit(0)))
     within = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_within", F.sum("_v").over(within))
     totals = d.groupBy(*keys, "_chunk").agg(F.sum("_v").alias("_total"))
@@ -70,7 +73,7 @@ def running_sum(
     return (
         d.join(offsets, [*keys, "_chunk"], "inner")
         .withColumn(out, F.col("_offset") + F.col("_within"))
-        .drop("_v", "_chunk", "_within", "_offset")
+        .drop("_v", "_within", "_offset")
     )
 
 
@@ -116,89 +119,40 @@ def accept_on_two_keys(candidates: DataFrame, key_a: str, key_b: str, order: str
     return accepted
 
 
-def _fold_groups(pending: DataFrame, key: str) -> DataFrame:
-    """Exact sequential fold per key in pandas; callers bound each key's row count."""
-
-    def fold_group(pdf):
-        import pandas as pd
-
-        pdf = pdf.sort_values("_order")
-        left = int(pdf["_left"].iloc[0])
-        flags = []
-        for amount in pdf["_qty"].astype("int64"):
-            fits = amount <= left
-            left -= amount if fits else 0
-            flags.append(bool(fits))
-        return pd.DataFrame({"_order": pdf["_order"].to_numpy(), "_ok": flags})
-
-    return pending.select(key, "_order", "_qty", "_left").groupBy(key).applyInPandas(
-        fold_group, schema="_order long, _ok boolean"
-    )
-
-
-def fold_capacity(
-    lines: DataFrame,
-    key: str,
-    order: str,
-    qty: str,
-    start: str,
-    max_group: int = 100_000,
-    exact_rounds: int = 64,
-) -> DataFrame:
+def fold_capacity(lines: DataFrame, key: str, order: str, qty: str, start: str) -> DataFrame:
     """Accept each line whose quantity fits in what is left of its key's budget; a refused line takes nothing.
 
     ``lines`` carries the key, a unique ``order``, a positive ``qty`` and the
     key's starting budget in ``start``. Returns ``(order, accepted)``.
 
-    Keys whose whole demand fits are accepted outright. Keys with at most
-    ``max_group`` lines (a counted bound) are folded exactly, one pandas task
-    per key. Larger keys - a best seller holding a third of all lines - go
-    through distributed rounds: lines larger than the budget left are refused
-    (it only shrinks); a running sum split over many tasks accepts the prefix
-    that fits; the first line past it is refused and the budget shrinks by the
-    prefix; the lines after it make the next round. Every round refuses at
-    least one line of each open key; after ``exact_rounds`` rounds what is left
-    is folded per key.
+    Keys whose whole demand fits are accepted outright. The others go through
+    distributed rounds: lines larger than the budget left are refused (it only
+    shrinks); a running sum split over many tasks accepts the prefix that fits;
+    the first line past it is refused and the budget shrinks by the prefix; the
+    lines after it make the next round. The refused line's quantity is too
+    large from then on, so a key takes no more rounds than it has different
+    quantities.
     """
     rows = lines.select(key, F.col(order).alias("_order"), F.col(qty).cast("bigint").alias("_qty"), F.col(start).cast("bigint").alias("_left"))
-    stats = rows.groupBy(key).agg(
-        F.sum("_qty").alias("_demand"), F.min("_left").alias("_budget"), F.count(F.lit(1)).alias("_lines")
-    )
-    stats = _settle(stats, 1)
-    fits_all = stats.where(F.col("_demand") <= F.col("_budget")).select(key)
-    contested = stats.where(F.col("_demand") > F.col("_budget"))
-    small = contested.where(F.col("_lines") <= max_group).select(key)
-    large = contested.where(F.col("_lines") > max_group).select(key)
-    decided: list[DataFrame] = [
-        rows.join(fits_all, key, "left_semi").select("_order", F.lit(True).alias("_ok")),
-        _fold_groups(rows.join(small, key, "left_semi"), key),
-    ]
-    pending = rows.join(large, key, "left_semi")
-    for round_no in range(2, exact_rounds + 2):
-        if pending.isEmpty():
-            break
-        too_big = pending.where(F.col("_qty") > F.col("_left"))
-        fits = pending.where(F.col("_qty") <= F.col("_left"))
-        summed = running_sum(fits, [key], "_order", "_qty", "_cum")
-        over = summed.where(F.col("_cum") > F.col("_left"))
-        first_over = over.groupBy(key).agg(F.min("_order").alias("_stop"))
-        marked = summed.join(first_over, key, "left")
-        taken = marked.where(F.col("_stop").isNull() | (F.col("_order") < F.col("_stop")))
-        used = taken.groupBy(key).agg(F.sum("_qty").alias("_used"))
-        round_done = (
-            too_big.select("_order", F.lit(False).alias("_ok"))
-            .unionByName(taken.select("_order", F.lit(True).alias("_ok")))
-            .unionByName(marked.where(F.col("_order") == F.col("_stop")).select("_order", F.lit(False).alias("_ok")))
-        )
-        decided.append(_settle(round_done, round_no))
-        rest = (
-            marked.where(F.col("_order") > F.col("_stop"))
-            .join(used, key, "left")
-            .select(key, "_order", "_qty", (F.col("_left") - F.coalesce("_used", F.lit(0))).alias("_left"))
-        )
-        pending = _settle(rest, round_no)
-    else:
-        decided.append(_fold_groups(pending, key))
+    demand = rows.groupBy(key).agg(F.sum("_qty").alias("_demand"))
+    judged = rows.join(demand, key).withColumn("_fits", F.col("_demand") <= F.col("_left")).drop("_demand")
+    judged = with_bucket(judged, "_order", default_buckets(lines), "_chunk")
+    decided = [judged.where("_fits").select("_order", F.lit(True).alias("_ok"))]
+    pending = judged.where(~F.col("_fits")).drop("_fits")
+    round_no = 1
+    while not pending.isEmpty():
+        round_no += 1
+        fits = F.col("_qty") <= F.col("_left")
+        summed = _sum_in_chunks(pending, [key], "_order", F.when(fits, F.col("_qty")), "_cum")
+        # The first line past the budget, and what the lines before it take.
+        over = summed.where(fits & (F.col("_cum") > F.col("_left")))
+        stops = over.groupBy(key).agg(F.min(F.struct("_order", (F.col("_cum") - F.col("_qty")).alias("used"))).alias("_stop"))
+        before = F.col("_stop").isNull() | (F.col("_order") < F.col("_stop._order"))
+        ok = F.when(~fits | (F.col("_order") == F.col("_stop._order")), False).when(before, True)
+        left = F.col("_left") - F.coalesce("_stop.used", F.lit(0))
+        done = _settle(summed.join(stops, key, "left").select(key, "_order", "_qty", "_chunk", left.alias("_left"), ok.alias("_ok")), round_no)
+        decided.append(done.where("_ok IS NOT NULL").select("_order", "_ok"))
+        pending = done.where("_ok IS NULL").drop("_ok")
     out = decided[0]
     for part in decided[1:]:
         out = out.unionByName(part)

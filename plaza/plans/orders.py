@@ -2,8 +2,8 @@
 
 Each job reads a request table and returns one outcome row per request
 ``(seq, accepted, reason, ...)``; the result equals applying the requests one
-at a time in ``seq`` order. With ``output`` the changed tables are written to
-that new folder. New ids continue from the largest existing id, gap-free over
+at a time in ``seq`` order. The changed tables are written to ``output``, a
+new folder (by default in the scratch folder). New ids continue from the largest existing id, gap-free over
 accepted requests in ``seq`` order (bucketed numbering, no single task).
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plaza.operators.ids import number_by_key
 from plaza.operators.sequential import fold_capacity, running_sum
-from plaza.session import cut_lineage
+from plaza.session import cut_lineage, scratch_path
 from plaza.sources.catalog import Source, open_tables
 from plaza.sources.sinks import write_tables
 
@@ -75,15 +75,15 @@ def add_employees(spark: SparkSession, source: Source, output: str | None = None
     )
     ok = next_ids(reqs.where(F.col("reason").isNull()).select("seq"), t.staff, "employee_id", "employee_id")
     result = outcomes(reqs.join(ok, "seq", "left"), "employee_id")
-    if output is not None:
-        new_staff = reqs.join(ok, "seq", "inner").select(
-            "employee_id",
-            F.col("name").alias("employee_name"),
-            "position",
-            F.col("amount").alias("salary"),
-            F.lit(Decimal("0.00")).cast("decimal(12,2)").alias("revenue"),
-        )
-        write_tables({"staff": t.staff.unionByName(new_staff)}, output)
+    output = output or scratch_path(spark, "add-employees")
+    new_staff = reqs.join(ok, "seq", "inner").select(
+        "employee_id",
+        F.col("name").alias("employee_name"),
+        "position",
+        F.col("amount").alias("salary"),
+        F.lit(Decimal("0.00")).cast("decimal(12,2)").alias("revenue"),
+    )
+    write_tables({"staff": t.staff.unionByName(new_staff)}, output)
     return result
 
 
@@ -132,23 +132,23 @@ def add_order_lines(spark: SparkSession, source: Source, output: str | None = No
     )
     ok = next_ids(decided.where(F.col("reason").isNull()).select("seq"), t.purchase_lines, "line_id", "line_id")
     result = outcomes(decided.drop("accepted").join(ok, "seq", "left"), "line_id")
-    if output is not None:
-        new_lines = decided.join(ok, "seq", "inner").select(
-            "line_id", "order_id", "product_id", "quantity", F.col("amount").alias("unit_price")
-        )
-        taken = new_lines.groupBy("product_id").agg(F.sum("quantity").alias("_taken"))
-        products = t.products.join(taken, "product_id", "left").withColumn(
-            "stock", F.col("stock") - F.coalesce("_taken", F.lit(0))
-        ).select(*t.products.columns)
-        added = new_lines.groupBy("order_id").agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_added"))
-        purchases = t.purchases.join(added, "order_id", "left").withColumn(
-            "total_amount",
-            (F.col("total_amount") + F.coalesce("_added", F.lit(0))).cast("decimal(12,2)"),
-        ).select(*t.purchases.columns)
-        write_tables(
-            {"purchase_lines": t.purchase_lines.unionByName(new_lines), "products": products, "purchases": purchases},
-            output,
-        )
+    output = output or scratch_path(spark, "add-order-lines")
+    new_lines = decided.join(ok, "seq", "inner").select(
+        "line_id", "order_id", "product_id", "quantity", F.col("amount").alias("unit_price")
+    )
+    taken = new_lines.groupBy("product_id").agg(F.sum("quantity").alias("_taken"))
+    products = t.products.join(taken, "product_id", "left").withColumn(
+        "stock", F.col("stock") - F.coalesce("_taken", F.lit(0))
+    ).select(*t.products.columns)
+    added = new_lines.groupBy("order_id").agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_added"))
+    purchases = t.purchases.join(added, "order_id", "left").withColumn(
+        "total_amount",
+        (F.col("total_amount") + F.coalesce("_added", F.lit(0))).cast("decimal(12,2)"),
+    ).select(*t.purchases.columns)
+    write_tables(
+        {"purchase_lines": t.purchase_lines.unionByName(new_lines), "products": products, "purchases": purchases},
+        output,
+    )
     return result
 
 
@@ -166,11 +166,11 @@ def gate_order_lines(spark: SparkSession, source: Source, output: str | None = N
         "reason", F.coalesce("own_error", F.when(F.col("_bad"), F.lit("unit_rejected")))
     )
     result = gated.select("seq", "order_id", F.col("reason").isNull().alias("accepted"), "reason")
-    if output is not None:
-        lines = gated.where(F.col("reason").isNull()).select(
-            "seq", "order_id", "product_id", "quantity", F.col("amount").alias("unit_price")
-        )
-        write_tables({"accepted_lines": lines}, output)
+    output = output or scratch_path(spark, "gate-order-lines")
+    lines = gated.where(F.col("reason").isNull()).select(
+        "seq", "order_id", "product_id", "quantity", F.col("amount").alias("unit_price")
+    )
+    write_tables({"accepted_lines": lines}, output)
     return result
 
 
@@ -183,7 +183,7 @@ def reserve_stock(spark: SparkSession, source: Source, output: str | None = None
     Refuses unknown products, quantities that are null or not positive, and
     lines larger than the stock left; a refused line takes nothing. Returns
     the stock left after each line (a running sum of accepted quantities).
-    With ``output`` the products table with the stock left is written there.
+    The products table with the stock left is written as well.
     """
     t = open_tables(spark, source)
     lines = t.purchase_lines.select("line_id", "product_id", "quantity")
@@ -207,10 +207,10 @@ def reserve_stock(spark: SparkSession, source: Source, output: str | None = None
     unknown = decided.where(F.col("stock").isNull()).withColumn("stock_after", F.lit(None).cast("bigint"))
     cols = ["line_id", "product_id", F.col("reason").isNull().alias("accepted"), "reason", "stock_after"]
     result = known.select(*cols).unionByName(unknown.select(*cols))
-    if output is not None:
-        used = decided.where(F.col("reason").isNull()).groupBy("product_id").agg(F.sum("quantity").alias("_used"))
-        products = t.products.join(used, "product_id", "left").withColumn(
-            "stock", F.col("stock") - F.coalesce("_used", F.lit(0))
-        ).select(*t.products.columns)
-        write_tables({"products": products}, output)
+    output = output or scratch_path(spark, "reserve-stock")
+    used = decided.where(F.col("reason").isNull()).groupBy("product_id").agg(F.sum("quantity").alias("_used"))
+    products = t.products.join(used, "product_id", "left").withColumn(
+        "stock", F.col("stock") - F.coalesce("_used", F.lit(0))
+    ).select(*t.products.columns)
+    write_tables({"products": products}, output)
     return result

@@ -147,9 +147,9 @@ def recount_post_counters(spark: SparkSession, source: Source, output: str | Non
     result = fresh.select(
         "post_id", F.col("_l").alias("like_count"), F.col("_c").alias("comment_count"), changed.alias("changed")
     )
-    if output is not None:
-        posts = fresh.withColumn("like_count", F.col("_l")).withColumn("comment_count", F.col("_c")).select(*t.posts.columns)
-        write_tables({"posts": posts}, output)
+    output = output or scratch_path(spark, "recount-post-counters")
+    posts = fresh.withColumn("like_count", F.col("_l")).withColumn("comment_count", F.col("_c")).select(*t.posts.columns)
+    write_tables({"posts": posts}, output)
     return result
 
 
@@ -194,9 +194,9 @@ def recount_user_counters(spark: SparkSession, source: Source, output: str | Non
     for k, stored in names.items():
         changed = changed | ~F.col(stored).eqNullSafe(F.col(k))
     result = fresh.select("user_id", *[F.col(k).alias(v) for k, v in names.items()], changed.alias("changed"))
-    if output is not None:
-        users = fresh.withColumns({v: F.col(k) for k, v in names.items()}).select(*t.users.columns)
-        write_tables({"users": users}, output)
+    output = output or scratch_path(spark, "recount-user-counters")
+    users = fresh.withColumns({v: F.col(k) for k, v in names.items()}).select(*t.users.columns)
+    write_tables({"users": users}, output)
     return result
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 
 from plaza.functions.clock import wall_clock
 from plaza.functions.text import folded
-from plaza.operators.skew import HOT_ROWS, join_hot_keys
+from plaza.session import scratch_path
 from plaza.sources.catalog import Source, open_tables
 from plaza.sources.sinks import read_back, write_new
 
@@ -379,7 +379,7 @@ ORDER BY total_spend DESC, u.user_id
 def customers_with_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Customers who placed at least one order, each once."""
     t = open_tables(spark, source)
-    buyers = t.purchases.select(F.col("customer_id").alias("user_id"))
+    buyers = t.purchases.select(F.col("customer_id").alias("user_id")).distinct()
     return t.users.select("user_id", "full_name").join(buyers, "user_id", "left_semi")
 
 
@@ -392,7 +392,7 @@ WHERE user_id IN (SELECT customer_id FROM purchases)
 def customers_without_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Customers who never placed an order (an anti join: NULL keys cannot empty it)."""
     t = open_tables(spark, source)
-    buyers = t.purchases.select(F.col("customer_id").alias("user_id"))
+    buyers = t.purchases.select(F.col("customer_id").alias("user_id")).distinct()
     return t.users.select("user_id", "full_name").join(buyers, "user_id", "left_anti")
 
 
@@ -406,7 +406,7 @@ def products_sold(spark: SparkSession, source: Source) -> DataFrame:
     """Products on at least one order line, each once."""
     t = open_tables(spark, source)
     return t.products.select("product_id", "product_name", "price").join(
-        t.purchase_lines.select("product_id"), "product_id", "left_semi"
+        t.purchase_lines.select("product_id").distinct(), "product_id", "left_semi"
     )
 
 
@@ -582,8 +582,8 @@ def top_category_buyers(spark: SparkSession, source: Source) -> DataFrame:
     )
     in_category = t.products.select("product_id", "category_id").join(top, "category_id", "left_semi")
     lines = t.purchase_lines.select("order_id", "product_id").join(in_category, "product_id", "left_semi")
-    orders = t.purchases.select("order_id", F.col("customer_id").alias("user_id")).join(lines, "order_id", "left_semi")
-    buyers = t.users.select("user_id", "full_name").join(orders, "user_id", "left_semi")
+    orders = t.purchases.select("order_id", F.col("customer_id").alias("user_id")).join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    buyers = t.users.select("user_id", "full_name").join(orders.select("user_id").distinct(), "user_id", "left_semi")
     return buyers.groupBy(folded("full_name").alias("name_key")).agg(
         F.min("full_name").alias("customer_name")
     ).select("customer_name")
@@ -737,15 +737,12 @@ ORDER BY units DESC, pr.product_id
 """
 
 
-def order_line_products(spark: SparkSession, source: Source, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Order lines of known products with the product name, largest quantity first.
-
-    A best seller with more than ``hot_rows`` lines meets its name by broadcast.
-    """
+def order_line_products(spark: SparkSession, source: Source) -> DataFrame:
+    """Order lines of known products with the product name, largest quantity first."""
     t = open_tables(spark, source)
     names = t.products.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
     return (
-        join_hot_keys(t.purchase_lines, names, "product_id", "inner", hot_rows)
+        t.purchase_lines.join(names, "product_id")
         .select("line_id", "order_id", "product_id", "product_name", "quantity", "unit_price")
         .orderBy(F.desc("quantity"), "line_id")
     )
@@ -810,7 +807,7 @@ def update_product(
 ) -> DataFrame:
     """Set one product's name and price; every other row and value stays.
 
-    With ``output`` the changed table is written there (a new path) and read back.
+    The changed table is written to ``output``, a new path (by default in the scratch folder), and read back.
     """
     t = open_tables(spark, source)
     hit = F.coalesce(F.col("product_id") == F.lit(product_id), F.lit(False))
@@ -820,8 +817,7 @@ def update_product(
             "price": F.when(hit, F.lit(price).cast(MONEY)).otherwise(F.col("price")),
         }
     ).select("product_id", "product_name", "category_id", "category_name", "price", "stock")
-    if output is None:
-        return changed
+    output = output or scratch_path(spark, "update-product")
     write_new(changed, output)
     return read_back(changed, output)
 

@@ -211,9 +211,11 @@ def hometown_posts(
     t = open_tables(spark, source)
     town = _stored_of_user(t, default_user, "hometown") if hometown is None else F.lit(hometown)
     town_users = t.users.where(folded("hometown") == folded(town)).select("user_id", "username")
+    # Every user gives a row at least, so the first k users hold the first k rows.
+    first = town_users.orderBy(folded("username").desc(), "user_id").limit(k)
     posts = t.posts.select("user_id", "post_id", "content")
     return (
-        town_users.join(posts, "user_id", "left")
+        first.join(posts, "user_id", "left")
         .orderBy(folded("username").desc(), F.col("user_id").asc(), F.col("post_id").asc_nulls_first())
         .limit(k)
         .select("user_id", "username", "post_id", "content")

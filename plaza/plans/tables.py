@@ -101,7 +101,7 @@ def cluster_posts(spark: SparkSession, source: Source, output: str | None = None
         posts.withColumn("created_month", month)
         .withColumn("_day", F.to_date("created_at"))
         .repartitionByRange("created_month", "_day", "user_id")
-        .sortWithinPartitions("_day", "user_id", "created_at")
+        .sortWithinPartitions("created_month", "_day", "user_id", "created_at")
         .drop("_day")
     )
     write_new(laid_out, output, partition_by=["created_month"])
@@ -171,8 +171,7 @@ def evolve_staff_schema(spark: SparkSession, source: Source, output: str | None
     evolved = t.staff.select(
         "employee_id", "employee_name", F.lit(None).cast("string").alias("email"), "position", "salary"
     )
-    if output is None:
-        return evolved
+    output = output or scratch_path(spark, "evolve-staff-schema")
     write_new(evolved, output)
     return read_back(evolved, output)
 
@@ -199,8 +198,7 @@ def delete_old_messages(
     # simple comparisons so the predicate reaches the Parquet scan.
     at = F.col("created_at")
     kept = t.messages.where((at >= wall_clock(cutoff)) | at.isNull())
-    if output is None:
-        return kept
+    output = output or scratch_path(spark, "delete-old-messages")
     write_new(kept, output)
     return read_back(kept, output)
 

@@ -37,14 +37,12 @@ lines_strategy = st.lists(st.tuples(st.integers(1, 3), st.integers(1, 12)), min_
 
 @SETTINGS
 @given(lines=lines_strategy, stocks=st.tuples(st.integers(-2, 30), st.integers(0, 30), st.integers(0, 60)))
-def test_fold_paths_equal_sequential(spark, lines, stocks):
+def test_fold_equals_sequential(spark, lines, stocks):
     stock = {1: stocks[0], 2: stocks[1], 3: stocks[2]}
     rows = [(key, i + 1, qty, stock[key]) for i, (key, qty) in enumerate(lines)]
     df = spark.createDataFrame(rows, "k long, o long, q long, s long")
     want = sequential_fold([(k, o, q) for k, o, q, _ in rows], stock)
-    for max_group, rounds in ((100_000, 64), (0, 64), (0, 1)):
-        got = {r.o: r.accepted for r in fold_capacity(df, "k", "o", "q", "s", max_group=max_group, exact_rounds=rounds).collect()}
-        assert got == want, (max_group, rounds)
+    assert {r.o: r.accepted for r in fold_capacity(df, "k", "o", "q", "s").collect()} == want
 
 
 @SETTINGS

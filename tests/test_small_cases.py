@@ -288,20 +288,6 @@ def test_mirror_adds_reverse_once(spark):
     assert rows == [(2, 1, 1)]
 
 
-def test_hot_key_join_equals_plain_join(spark, sf001):
-    from plaza.operators.skew import join_hot_keys
-    from plaza.plans import notifications, retail
-
-    lines = spark.read.parquet(f"{sf001}/purchase_lines.parquet")
-    names = spark.read.parquet(f"{sf001}/products.parquet").select("product_id", "product_name")
-    plain = lines.join(names, "product_id", "left")
-    hot = join_hot_keys(lines, names, "product_id", "left", hot_rows=20)
-    assert sorted(map(tuple, hot.collect())) == sorted(map(tuple, plain.select(*hot.columns).collect()))
-    for job in (notifications.like_notifications, notifications.comment_notifications):
-        assert sorted(map(tuple, job(spark, sf001, hot_rows=5).collect())) == sorted(map(tuple, job(spark, sf001).collect()))
-    assert retail.order_line_products(spark, sf001, hot_rows=10).collect() == retail.order_line_products(spark, sf001).collect()
-
-
 def test_not_in_and_anti_join_differ_on_null(spark):
     from plaza.operators.joins import not_in
 
@@ -337,3 +323,21 @@ def test_profile_recent_posts(spark):
     three = {r.user_id: r.recent_posts for r in social.user_profile(spark, t, recent=3).collect()}
     by_time = sorted(posts, key=lambda p: (p["created_at"], p["post_id"]), reverse=True)[:3]
     assert three[1] == " | ".join(p["content"] for p in by_time if p["content"])
+
+
+def test_stock_keys_with_many_rounds(spark):
+    """Every line after the first just exceeds what is left, in quantities that fall by one."""
+    from plaza.operators.sequential import fold_capacity
+
+    rows = [(1, 1, 5, 10)] + [(1, i + 2, q, 10) for i, q in enumerate((9, 8, 7, 6, 4, 3, 2, 1, 1))]
+    found = fold_capacity(spark.createDataFrame(rows, "k long, o long, q long, s long"), "k", "o", "q", "s")
+    assert {r.o for r in found.collect() if r.accepted} == {1, 6, 9}
+
+
+def test_far_off_key_leaves_buckets_even(spark):
+    from plaza.operators.ids import number_by_key, with_bucket
+
+    df = spark.range(1000).unionByName(spark.range(10**15, 10**15 + 1))
+    sizes = [r["count"] for r in with_bucket(df, "id", 8).groupBy("_bucket").count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 400
+    assert [r.row_id for r in number_by_key(df, "id").orderBy("id").collect()] == list(range(1, 1002))
