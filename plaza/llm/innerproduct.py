@@ -31,7 +31,10 @@ def fitting(query: np.ndarray, candidates: np.ndarray, cosine: float) -> np.ndar
     fits = np.ones(len(candidates), bool)
     for f in np.argsort(-np.abs(query))[:FOCUS]:
         middle, spread = query[f] * cosine, np.sqrt(max(0.0, (1 - cosine**2) * (1 - query[f] ** 2)))
-        fits &= np.abs(candidates[:, f] - middle) <= spread + 1e-9
+        # An axis that is itself within the cosine leaves its end of the range open.
+        low = middle - spread if query[f] > -cosine else -1.0
+        high = middle + spread if query[f] < cosine else 1.0
+        fits &= (candidates[:, f] >= low - 1e-9) & (candidates[:, f] <= high + 1e-9)
     return fits
 
 

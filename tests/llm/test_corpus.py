@@ -194,6 +194,26 @@ def test_top_products(spark):
         assert [r["vec_id"] for r in sorted((r for r in found if r["query_id"] == q), key=lambda r: r["rank"])] == wanted
 
 
+def test_top_products_of_nearly_one_hot_vectors(spark, monkeypatch):
+    monkeypatch.setattr(innerproduct, "BUCKET_ROWS", 300)
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(1200, 16)) * draw.uniform(0, 0.2, (1200, 1))
+    x[np.arange(1200), np.arange(1200) % 16] += draw.choice([-1, 1], 1200)
+    x = np.floor(2560 * x / np.linalg.norm(x, axis=1, keepdims=True))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, vector array<double>")
+    found = innerproduct.top_products(rows, rows.where("vec_id % 20 = 0")).toPandas().sort_values(["query_id", "rank"])
+    for q, part in found.groupby("query_id"):
+        scores = x @ x[q]
+        assert part.vec_id.tolist() == [i for i in np.lexsort((np.arange(1200), -scores)) if i != q][:5]
+    assert found.query_id.nunique() == 60
+
+
+def test_coordinates_that_fit_a_cosine():
+    axis = np.eye(4)[:1]
+    assert innerproduct.fitting(axis[0], axis, 0.9).all() and innerproduct.fitting(-axis[0], -axis, 0.9).all()
+    assert not innerproduct.fitting(axis[0], np.array([[0.8, 0.6, 0, 0]]), 0.9).any()
+
+
 @pytest.mark.parametrize(
     "operator",
     [
