@@ -25,10 +25,10 @@ MOST_CLUSTERS = 2_000
 PART_ROWS = 2_000
 AUDITED = 200
 RECALL = 0.98
-DEGREE = 20
-NEAREST, RANDOM = 32, 16
+DEGREE = 24
+NEAREST, RANDOM = 40, 24
 ALPHA = 1.2
-BEAM = 12
+BEAM = 16
 # Walks compute in single precision; what they find is verified in double.
 SLACK = 1e-4
 
@@ -184,7 +184,12 @@ def linked_vectors(dealt: DataFrame, cosine: float) -> DataFrame:
 
 
 def audit(vectors: DataFrame, found: DataFrame, cosine: float, most: int = AUDITED) -> float:
-    """The share of links found, for ``most`` of the vectors that are compared with all others."""
+    """The share of links found, for ``most`` of the vectors that are compared with all others.
+
+    It is averaged over vectors, and also over groups by giving a vector with n
+    links the weight 1/n; the lower mean counts. So neither the many links of a
+    large group nor its many vectors hide what small ones miss.
+    """
     some = vectors.orderBy(F.xxhash64("node")).limit(most).select("node", "vector").toPandas()
     if not len(some):
         return 1.0
@@ -196,11 +201,13 @@ def audit(vectors: DataFrame, found: DataFrame, cosine: float, most: int = AUDIT
             yield pd.DataFrame({"node": nodes, "all_links": rows["weight"].to_numpy() @ near})
 
     true = vectors.mapInPandas(count, "node bigint, all_links bigint").groupBy("node").agg(F.sum("all_links").alias("all_links")).where("all_links > 0")
-    total = true.join(found.groupBy("node").agg(F.sum("n_links").alias("found")), "node", "left").agg(F.sum("all_links").alias("all_links"), F.sum("found").alias("found")).first()
-    return (total["found"] or 0) / total["all_links"] if total["all_links"] else 1.0
+    share = F.coalesce(F.col("found"), F.lit(0)) / F.col("all_links")
+    means = F.least(F.avg(share), F.sum(share / F.col("all_links")) / F.sum(1 / F.col("all_links")))
+    lowest = true.join(found.groupBy("node").agg(F.sum("n_links").alias("found")), "node", "left").agg(means.alias("share")).first()["share"]
+    return 1.0 if lowest is None else lowest
 
 
-def near_vectors(rows: DataFrame, cosine: float = 0.9, overlap: float = 0.08) -> DataFrame:
+def near_vectors(rows: DataFrame, cosine: float = 0.9, overlap: float = 0.12) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``rows`` (``vec_id``, ``embedding``).
 
     Two vectors are linked if their cosine is at least ``cosine``; components

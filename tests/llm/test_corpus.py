@@ -184,6 +184,18 @@ def test_linked_vectors(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(400, 405))
 
 
+def test_audit_sees_small_groups_beside_a_large_one(spark):
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=(240, 32))
+    x[:200] = x[0] + 0.01 * draw.normal(size=(200, 32))
+    x[220:] = x[200:220] + 0.01 * draw.normal(size=(20, 32))
+    nodes = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(x)], "node bigint, weight bigint, vector array<double>")
+    whole = [(i, 199 if i < 200 else 1) for i in range(240)]
+    links = lambda rows: spark.createDataFrame(rows, "node bigint, n_links bigint")
+    assert vectorgraph.audit(nodes, links(whole), 0.9, 240) == 1
+    assert vectorgraph.audit(nodes, links(whole[:230]), 0.9, 240) < 0.8
+
+
 def test_top_products(spark):
     x = np.floor(256 * vectors(spark)[0])
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, vector array<double>")
