@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from plaza.llm import graph, innerproduct, language, lines, mixing, packing, repeats, simhash, toxicity, vectorgraph, webtext
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, `row` string"
@@ -55,6 +56,11 @@ def test_packing_is_whole_and_dense(docs, rows):
     assert len(sequences) <= 1.05 * found.length.sum() / 256 + 1
 
 
+def test_pipeline_returns_token_ids(spark, docs):
+    found = corpus_pipeline.packed(spark, docs, "").collect()
+    assert found and all(len(r["ids"]) == r["length"] for r in found)
+
+
 def test_plan_holds_every_piece():
     counts = np.random.default_rng(1).integers(0, 50, 129)
     counts[0] = 0
