@@ -5,8 +5,9 @@ look disguised are taken as the output of a noisy channel. Each of their
 characters may stand for several letters, for none (a separator) or for a
 repeat of the letter before; a Viterbi search through these choices finds the
 likeliest spelling under a character model, which is counted over the whole
-corpus. The restored text is then scored by words and word beginnings, whose
-share in toxic documents is learnt from labelled ones.
+corpus. Letters that spacing has run together are parted into words again by the
+words' frequencies. The restored text is then scored by words and word
+beginnings, whose share in toxic documents is learnt from labelled ones.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,15 @@ LETTERS = np.zeros(256, "int64")
 LETTERS[97:123] = LETTERS[65:91] = np.arange(1, 27)
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SIGNS = np.isin(np.arange(256), [ord(c) for c in DISGUISES if ord(c) < 128])
+CLOSING = np.isin(np.arange(256), [33, 34, 44, 46, 58, 59, 63])  # punctuation that may close a word
 CACHED = 200_000
+VOCABULARY, LONGEST_WORD = 100_000, 24
+# Log-probability of a word outside the vocabulary: a start, and a share for each letter.
+UNKNOWN, PER_LETTER = -12.0, -2.3
+
+
+# Letters after two others, and words, with their log-probabilities.
+Spelling = tuple[np.ndarray, dict[str, float]]
 
 
 def letter_model(docs: DataFrame) -> np.ndarray:
@@ -64,28 +74,63 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log((counts + 20 * backed) / (counts.sum(2, keepdims=True) + 20))
 
 
+def word_model(docs: DataFrame) -> dict[str, float]:
+    """Log-probability of the corpus's most frequent words, in lower case."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 0):
+                found = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(part.column(0), ""))).flatten().value_counts()
+                words = pc.ascii_trim(found.field("values"), characters="!\"'(),.:;?")
+                plain = pc.match_substring_regex(words, f"^[a-z]{{1,{LONGEST_WORD}}}$")
+                yield pa.RecordBatch.from_arrays([words.filter(plain), found.field("counts").filter(plain)], ["word", "n"])
+
+    rows = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "word string, n bigint")
+    found = rows.groupBy("word").agg(F.sum("n").alias("n")).where("n > 2").orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
+    total = sum(row["n"] for row in found)
+    return {row["word"]: float(np.log(row["n"] / total)) for row in found}
+
+
+def part_words(letters: str, words: dict[str, float]) -> list[str]:
+    """The likeliest words that the letters make up without spaces, by Viterbi search over the breaks."""
+    best = [(0.0, 0)]
+    for end in range(1, len(letters) + 1):
+        starts = range(max(0, end - LONGEST_WORD), end)
+        best.append(max((best[a][0] + words.get(letters[a:end], UNKNOWN + PER_LETTER * (end - a)), a) for a in starts))
+    found, end = [], len(letters)
+    while end:
+        found.append(letters[best[end][1] : end])
+        end = best[end][1]
+    return found[::-1]
+
+
 def restore(word: str, model: list) -> str:
     """The likeliest plain spelling of a disguised word (lower case), by Viterbi search over the last two letters."""
-    best = {(0, 0): (0.0, "")}
+    best = {(0, 0): (0.0, None)}  # the spelling as (spelling before, letter)
     for i, sign in enumerate(word):
         letter = ord(sign) - 96 if "a" <= sign <= "z" else 0
         choices = [(letter, 0.0)] if letter else [(ord(c) - 96, -1.0) for c in DISGUISES.get(sign, "")]
         skipped = -0.5 if not letter and not sign.isalnum() else None
         if i and (sign == word[i - 1]):
             skipped = -0.2 if i > 1 and word[i - 2] == sign or word[i + 1 : i + 2] == sign else -3.0
-        found: dict[tuple[int, int], tuple[float, str]] = {}
+        found: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, text) in best.items():
             for c, cost in choices:
                 total = score + cost + model[a][b][c]
                 if total > found.get((b, c), (-1e300,))[0]:
-                    found[b, c] = (total, text + chr(96 + c))
+                    found[b, c] = (total, (text, chr(96 + c)))
             if (skipped is not None or not choices) and score + (skipped or -4.0) > found.get((a, b), (-1e300,))[0]:
                 found[a, b] = (score + (skipped or -4.0), text)
         best = found
-    return max(((score + model[a][b][0], text) for (a, b), (score, text) in best.items()), default=(0.0, ""))[1]
+    text = max(((score + model[a][b][0], a, b, text) for (a, b), (score, text) in best.items()), key=lambda x: x[:3])[3]
+    letters = []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
-def disguised(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, bytes]]:
+def disguised(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, doc: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """(first word, characters) of what may hide a word: signs among letters, letters repeated, letters spaced out."""
     letter = LETTERS[data] > 0
     count = lambda flags: (sums := np.concatenate([[0], np.cumsum(flags)]))[ends] - sums[starts]
@@ -95,23 +140,30 @@ def disguised(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterato
     triple[2:] = letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
     length = ends - starts
     letters = count(letter)
-    odd = (letters > 0) & (length < 40) & ((count(inner) > 0) | (count(triple) > 0))
+    odd = (letters > 0) & ((count(inner) > 0) | (count(triple) > 0))
     for i in np.flatnonzero(odd).tolist():
         yield i, data[starts[i] : ends[i]].tobytes()
-    single = np.concatenate([[False], (length == 1) & (letter | SIGNS[data])[starts], [False]])
-    edges = np.flatnonzero(single[1:] != single[:-1])
-    for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-        if 4 <= b - a < 40:
-            yield a, data[starts[a:b]].tobytes()
+    # The last letter of a run may carry the sentence's punctuation.
+    alone = (length == 1) | (length == 2) & CLOSING[data[np.maximum(ends - 1, 0)]]
+    single = np.flatnonzero(alone & (letter | SIGNS[data])[starts])
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(single) > 1) | (np.diff(doc[single]) > 0)])[: len(single)])
+    size = np.diff(np.append(first, len(single)))
+    for a, n in zip(single[first[size > 2]].tolist(), size[size > 2].tolist()):
+        yield a, data[starts[a : a + n]].tobytes()
 
 
 class WordCells:
     """Cells of the words and word beginnings of texts, disguised words restored."""
 
-    def __init__(self, model: np.ndarray):
-        self.model = model.tolist()
+    def __init__(self, model: Spelling):
+        self.model, self.words = model[0].tolist(), model[1]
         self.known: dict[bytes, bytes] = {}
 
+    def readings(self, word: bytes) -> bytes:
+        """The plain spelling of a disguised word and the words that it is made of, each followed by a space."""
+        plain = restore(word.decode("utf-8", "ignore"), self.model)
+        return "".join(f"{w} " for w in dict.fromkeys([plain, *part_words(plain, self.words)])).encode()
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(text number, cell) of every word and beginning."""
         if len(self.known) > CACHED:
@@ -122,22 +174,22 @@ class WordCells:
         starts, ends = word_bounds(data)
         doc = np.searchsorted(upto, starts, side="right")
         extra, owner = [], []
-        for i, word in disguised(data, starts, ends):
+        for i, word in disguised(data, starts, ends, doc):
             if word not in self.known:
-                self.known[word] = restore(word.decode("utf-8", "ignore"), self.model).encode() + b" "
+                self.known[word] = self.readings(word)
             extra.append(self.known[word])
             owner.append(doc[i])
         found = [self.cells(data, starts, ends, doc)]
         if extra:
             data = np.frombuffer(b"".join(extra), "uint8")
-            ends = np.cumsum([len(e) for e in extra]) - 1
-            starts = np.concatenate([[0], ends[:-1] + 1])
-            found.append(self.cells(data, starts, ends, np.array(owner)))
+            starts, ends = word_bounds(data)
+            upto = np.cumsum([len(e) for e in extra])
+            found.append(self.cells(data, starts, ends, np.array(owner)[np.searchsorted(upto, starts, side="right")]))
         return tuple(np.concatenate(x) for x in zip(*found))
 
     @staticmethod
     def cells(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        marks = np.isin(data, [33, 34, 44, 46, 58, 59, 63])  # punctuation that may close a word
+        marks = CLOSING[data]
         spans, docs, cells = Spans(data), [], []
         bare = np.where((ends > starts) & marks[np.maximum(ends - 1, 0)], ends - 1, ends)
         for n in (0, *BEGINNINGS):
@@ -162,7 +214,7 @@ def highest_share(texts: pa.Array, cells_of: WordCells, shares: np.ndarray) -> n
     return highest
 
 
-def calibration(rows: DataFrame, model: np.ndarray, shares: np.ndarray, bins: int = 200) -> np.ndarray:
+def calibration(rows: DataFrame, model: Spelling, shares: np.ndarray, bins: int = 200) -> np.ndarray:
     """The chance of a toxic label at each level of the highest share, made to rise with it (pool adjacent violators)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +244,7 @@ def labelled(docs: DataFrame, labels: DataFrame, chosen: Column, most: int) -> D
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(known), "doc_id").select("text", "toxic")
 
 
-def toxic_words(rows: DataFrame, model: np.ndarray) -> np.ndarray:
+def toxic_words(rows: DataFrame, model: Spelling) -> np.ndarray:
     """For each cell, the share of toxic documents among those with its words, in doubt of rare ones.
 
     Of documents with equal texts in one partition of ``rows`` one counts.
@@ -226,7 +278,7 @@ def toxic_words(rows: DataFrame, model: np.ndarray) -> np.ndarray:
 
 def scorer(docs: DataFrame, labels: DataFrame, most: int) -> Callable[[Column], Column]:
     """A function from a column of texts to their scores, learnt from the corpus and its labels."""
-    model = letter_model(docs)
+    model = letter_model(docs), word_model(docs)
     shares = toxic_words(labelled(docs, labels, quarter() < 2, most), model)
     chances = calibration(labelled(docs, labels, quarter() == 3, most), model, shares)
     # Most cells tell nothing; the others are sent along as pairs.

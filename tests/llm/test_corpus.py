@@ -143,6 +143,32 @@ def test_restored_spelling(spark, word, plain):
     assert toxicity.restore(word, toxicity.letter_model(corpus).tolist()) == plain
 
 
+@pytest.fixture(scope="module")
+def spelling(spark):
+    corpus = spark.createDataFrame([("you are a good man but the idiom of a stupid idiot is that they hate the ass of the studio and see all",)] * 5, "text string")
+    return toxicity.WordCells((toxicity.letter_model(corpus), toxicity.word_model(corpus)))
+
+
+def holds(spelling, text, word):
+    """Whether the cells of the second of two texts include those of the plain word."""
+    import pyarrow as pa
+
+    doc, cell = spelling(pa.array(["x y", text]))
+    return set(spelling(pa.array([word]))[1]) <= set(cell[doc == 1])
+
+
+# Made-up insults in disguised spelling.
+@pytest.mark.parametrize(
+    "text, word",
+    [
+        ("you are a s t u p i d man", "stupid"), ("y o u i d i o t", "idiot"), ("s t u p i d.", "stupid"), ("st" + "u" * 60 + "pid", "stupid"),
+        (" ".join("youareagoodmanbuttheyhatethestupididiotofthestudio"), "idiot"),
+    ],
+)
+def test_words_in_spaced_or_long_runs(spelling, text, word):
+    assert holds(spelling, text, word)
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")  # about 300 toxic documents to learn from
     labels = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(os.path.join(folder, "labels.parquet")).collect()}
