@@ -12,6 +12,7 @@ beginnings, whose share in toxic documents is learnt from labelled ones.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -42,6 +43,9 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SIGNS = np.isin(np.arange(256), [ord(c) for c in DISGUISES if ord(c) < 128])
 CLOSING = np.isin(np.arange(256), [33, 34, 44, 46, 58, 59, 63])  # punctuation that may close a word
 CACHED = 200_000
+DOUBLED = re.compile(r"(.)\1+")
+# A word so much rarer (in log-probability) than its form without doubled letters may be a disguise of it.
+RARE = 4.0
 VOCABULARY, LONGEST_WORD = 100_000, 24
 # Log-probability of a word outside the vocabulary: a start, and a share for each letter.
 UNKNOWN, PER_LETTER = -12.0, -2.3
@@ -104,15 +108,18 @@ def part_words(letters: str, words: dict[str, float]) -> list[str]:
     return found[::-1]
 
 
-def restore(word: str, model: list) -> str:
-    """The likeliest plain spelling of a disguised word (lower case), by Viterbi search over the last two letters."""
+def restore(word: str, model: list, doubled: float = -3.0) -> str:
+    """The likeliest plain spelling of a disguised word (lower case), by Viterbi search over the last two letters.
+
+    ``doubled`` is the log-probability that the second of two equal signs means nothing.
+    """
     best = {(0, 0): (0.0, None)}  # the spelling as (spelling before, letter)
     for i, sign in enumerate(word):
         letter = ord(sign) - 96 if "a" <= sign <= "z" else 0
         choices = [(letter, 0.0)] if letter else [(ord(c) - 96, -1.0) for c in DISGUISES.get(sign, "")]
         skipped = -0.5 if not letter and not sign.isalnum() else None
         if i and (sign == word[i - 1]):
-            skipped = -0.2 if i > 1 and word[i - 2] == sign or word[i + 1 : i + 2] == sign else -3.0
+            skipped = -0.2 if i > 1 and word[i - 2] == sign or word[i + 1 : i + 2] == sign else doubled
         found: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, text) in best.items():
             for c, cost in choices:
@@ -131,16 +138,22 @@ def restore(word: str, model: list) -> str:
 
 
 def disguised(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, doc: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """(first word, characters) of what may hide a word: signs among letters, letters repeated, letters spaced out."""
+    """(first word, characters) of what may hide a word: signs among or after letters, letters repeated or spaced out.
+
+    Words with a doubled letter are among them, most of which are plain.
+    """
     letter = LETTERS[data] > 0
     count = lambda flags: (sums := np.concatenate([[0], np.cumsum(flags)]))[ends] - sums[starts]
     inner = np.zeros(len(data), bool)
     inner[:-1] = (SIGNS | ((np.arange(256) == 46) | (np.arange(256) == 45) | (np.arange(256) == 95)))[data[:-1]] & letter[1:]
-    triple = np.zeros(len(data), bool)
-    triple[2:] = letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
+    double = np.zeros(len(data), bool)
+    double[1:] = letter[1:] & (data[1:] == data[:-1])
+    last = ends - 1
+    for _ in range(3):
+        last = last - (CLOSING[data[last]] & (last > starts))
     length = ends - starts
     letters = count(letter)
-    odd = (letters > 0) & ((count(inner) > 0) | (count(triple) > 0))
+    odd = (letters > 0) & ((count(inner) > 0) | (count(double) > 0) | SIGNS[data[last]] & ~CLOSING[data[last]])
     for i in np.flatnonzero(odd).tolist():
         yield i, data[starts[i] : ends[i]].tobytes()
     # The last letter of a run may carry the sentence's punctuation.
@@ -157,12 +170,22 @@ class WordCells:
 
     def __init__(self, model: Spelling):
         self.model, self.words = model[0].tolist(), model[1]
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[tuple[bytes, bool], bytes] = {}
 
     def readings(self, word: bytes) -> bytes:
-        """The plain spelling of a disguised word and the words that it is made of, each followed by a space."""
-        plain = restore(word.decode("utf-8", "ignore"), self.model)
-        return "".join(f"{w} " for w in dict.fromkeys([plain, *part_words(plain, self.words)])).encode()
+        """Plain spellings of a disguised word and the words that these are made of, each followed by a space."""
+        text = word.decode("utf-8", "ignore").rstrip("!\",.:;?")
+        plain = {restore(text, self.model): 0}
+        if DOUBLED.search(text):
+            # Whether a doubled letter is meant is open: it is also dropped, and also kept.
+            spelled = DOUBLED.sub(lambda m: DISGUISES.get(m[1], m[1])[:1] * len(m[0]), text)
+            plain |= {restore(text, self.model, -0.2): 0, restore(spelled, self.model, -30.0): 0}
+        return "".join(f"{w} " for w in dict.fromkeys([*plain, *(w for p in plain for w in part_words(p, self.words))])).encode()
+
+    def ordinary(self, word: bytes) -> bool:
+        """Whether a word is plain as it stands: frequent, also beside its spelling without doubled letters."""
+        text = word.decode("utf-8", "ignore").rstrip("!\"',.:;?)")
+        return text in self.words and self.words[text] > self.words.get(DOUBLED.sub(r"\1", text), -100.0) - RARE
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(text number, cell) of every word and beginning."""
@@ -175,10 +198,13 @@ class WordCells:
         doc = np.searchsorted(upto, starts, side="right")
         extra, owner = [], []
         for i, word in disguised(data, starts, ends, doc):
-            if word not in self.known:
-                self.known[word] = self.readings(word)
-            extra.append(self.known[word])
-            owner.append(doc[i])
+            key = word, ends[i] - starts[i] < len(word)
+            if key not in self.known:
+                # Letters spaced out are no word as they stand.
+                self.known[key] = self.readings(word) if key[1] or not self.ordinary(word) else b""
+            if self.known[key]:
+                extra.append(self.known[key])
+                owner.append(doc[i])
         found = [self.cells(data, starts, ends, doc)]
         if extra:
             data = np.frombuffer(b"".join(extra), "uint8")

@@ -169,6 +169,12 @@ def test_words_in_spaced_or_long_runs(spelling, text, word):
     assert holds(spelling, text, word)
 
 
+# Made-up insults in disguised spelling.
+@pytest.mark.parametrize("text, word", [("a$$", "ass"), ("they hat3 you", "hate"), ("an a$$!", "ass"), ("stuupid", "stupid"), ("idiiot, you", "idiot")])
+def test_words_disguised_at_their_end_or_by_doubled_letters(spelling, text, word):
+    assert holds(spelling, text, word)
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")  # about 300 toxic documents to learn from
     labels = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(os.path.join(folder, "labels.parquet")).collect()}
