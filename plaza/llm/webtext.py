@@ -30,7 +30,7 @@ STOP_WORDS = frozenset(
     """.split()
 )
 # Elements without readable text, dropped with all they hold.
-HIDDEN = "script|style|noscript|template|svg|math|iframe|object|canvas|head|textarea|select|audio|video"
+HIDDEN = "script|style|noscript|template|svg|math|iframe|object|canvas|title|textarea|select|audio|video"
 APART = frozenset("nav aside form menu dialog button".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -38,7 +38,7 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<head\b[^>]*>.*?</head\s*>|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -63,6 +63,34 @@ def set_apart(name: str, attributes: str, in_article: bool) -> bool:
     return bool(BOILERPLATE.search(words) or not in_article and re.search(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", words) or UNSEEN.search(attributes))
 
 
+def wrappers(tokens: list[re.Match], size: int) -> set[int]:
+    """Numbers of the tags whose elements hold the page's main text, whatever their markup says.
+
+    That is most of the text in articles or, on a page without any, in
+    paragraphs, with little of it before. Comments below a text are no wrapper.
+    """
+    names = [(t[3] or "").lower() for t in tokens]
+    articles = [n in ("article", "main") and t[2] != "/" for n, t in zip(names, tokens)]
+    marked = any(articles)
+    before, opened, stacks, spans = [0], [0], {}, []
+    depth, paragraph = 0, False
+    for i, (token, name) in enumerate(zip(tokens, names)):
+        closing = token[2] == "/"
+        if name in ("article", "main"):
+            depth = max(0, depth + (-1 if closing else 1))
+        if name in BLOCKS:
+            paragraph = name == "p" and not closing
+        if closing and stacks.get(name):
+            spans.append((stacks[name].pop(), i))
+        elif name and not closing and name not in VOID:
+            stacks.setdefault(name, []).append(i)
+        after = tokens[i + 1].start() if i + 1 < len(tokens) else size
+        before.append(before[-1] + (after - token.end()) * (depth > 0 if marked else paragraph))
+        opened.append(opened[-1] + articles[i])
+    whole = before[-1]
+    return {a for a, b in spans if before[b] - before[a] > whole / 2 and before[a] < whole / 10 and (not marked or opened[b] > opened[a])}
+
+
 def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
     """(text, characters in links, whether in an article) of each block that markup does not set apart."""
     parts: list[str] = []
@@ -71,7 +99,9 @@ def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
     articles = 0
     apart, depth = "", 0  # the element being skipped, and how many of its name are open
     closes = html.lower()
-    for token in TOKEN.finditer(html):
+    tokens = list(TOKEN.finditer(html))
+    kept = None
+    for i, token in enumerate(tokens):
         if not apart and token.start() > at:
             parts.append(html[at : token.start()])
             linked += link * len(parts[-1])
@@ -96,7 +126,9 @@ def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
         if name and not closing and name not in VOID and set_apart(name, token[4], articles > 0):
             # An element that is never closed would hide the rest of the page.
             if closes.find(f"</{name}", at) >= 0:
-                apart, depth = name, 1
+                kept = wrappers(tokens, len(html)) if kept is None else kept
+                if i not in kept:
+                    apart, depth = name, 1
     if not apart and at < len(html):
         parts.append(html[at:])
     if text := " ".join(unescape("".join(parts)).split()):

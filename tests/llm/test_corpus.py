@@ -193,6 +193,25 @@ def test_main_text():
     assert webtext.main_text(None) == webtext.main_text("") == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body><div class="content-sidebar-wrap"><article><p>{}</p></article><aside>x</aside></div></body>',
+        '<body class="a"><div class="has-sidebar"><p>{}</p></div><div class="comments"><p>No.</p></div></body>',
+        '<body><form action="/"><nav><a href="/">Home</a></nav><div><p>{}</p></div></form></body>',
+        "<html><head><title>t</title><script>var a = '<p>';</script><body><p>{}</p></body></html>",
+    ],
+)
+def test_main_text_within_misleading_markup(page):
+    text = "The cat and the dog of the house are as old as it is, and that is how they have been with us for years."
+    assert webtext.main_text(page.format(text)) == text
+
+
+def test_comments_longer_than_the_text_are_left_out():
+    text = "The cat and the dog of the house are as old as it is, and that is how they have been with us for years."
+    assert webtext.main_text(f'<div><p>{text}</p></div><div class="comments"><p>{text * 3}</p></div>') == text
+
+
 def test_language_from_text_and_other_evidence(spark):
     docs = spark.createDataFrame([("the cat and the dog of the house", "en"), ("der Hund und die Katze sind nicht das Haus", "de"), (None, "en"), ("x", None)], "text string, lang string")
     pages = [(i, f"http://h.de/{i}", f'<html lang="de"><p>der Hund und die Katze Nummer {i}</p>') for i in range(20)] + [(20, "http://h.de/x", '<html lang="de">'), (21, None, None)]
