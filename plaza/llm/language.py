@@ -100,7 +100,7 @@ def detect_language(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """
     names, models = letter_models(docs)
     n = len(names)
-    declared = F.lower(F.regexp_extract(F.substring("html", 1, 5000), r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]+)", 1))
+    declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]+)", 1))
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"), F.coalesce(declared, F.lit("")).alias("declared"))
     rows = text_evidence(rows, models)
     if not n:

@@ -219,6 +219,14 @@ def test_language_from_text_and_other_evidence(spark):
     assert len(found) == 22 and all(found[i] == "de" for i in range(21))
 
 
+def test_declared_language_after_a_long_comment(spark):
+    docs = spark.createDataFrame([("the cat and the dog of the house", "en"), ("der Hund und die Katze sind nicht das Haus", "de")], "text string, lang string")
+    pages = [(i, f"http://h{i}.x/", f'<html lang="{lang}"><p>{text}</p>') for i in range(40) for lang, text in [("de", "der Hund und die Katze") if i % 2 else ("en", "the cat and the dog")]]
+    pages += [(i, "http://new.x/", f'<!--{" " * 6000}--><html lang="{lang}">') for i, lang in ((40, "de"), (41, "en"))]
+    found = {r["page_id"]: r["lang"] for r in language.detect_language(spark.createDataFrame(pages, "page_id bigint, url string, html string"), docs).collect()}
+    assert (found[40], found[41]) == ("de", "en")
+
+
 def vectors(spark):
     draw = np.random.default_rng(2)
     x = draw.normal(size=(300, 8))
