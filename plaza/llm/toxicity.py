@@ -273,17 +273,17 @@ def labelled(docs: DataFrame, labels: DataFrame, chosen: Column, most: int) -> D
 def toxic_words(rows: DataFrame, model: Spelling) -> np.ndarray:
     """For each cell, the share of toxic documents among those with its words, in doubt of rare ones.
 
-    Of documents with equal texts in one partition of ``rows`` one counts.
+    Of documents with equal texts and labels one counts.
     """
+    rows = rows.groupBy(F.xxhash64("text").alias("key"), "toxic").agg(F.first("text").alias("text")).select("text", "toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells_of, total, seen = WordCells(model), np.zeros((2, CELLS), "int32"), set()
+        cells_of, total, seen = WordCells(model), np.zeros((2, CELLS), "int32"), False
         for batch in batches:
             for part in slices(batch, 0):
                 toxic = part.column(1).to_numpy()
-                new = [not (h in seen or seen.add(h)) for h in map(hash, part.column(0).to_pylist())]
                 doc, cell = cells_of(part.column(0))
-                pairs = np.unique(doc[np.array(new)[doc]] * CELLS + cell[np.array(new)[doc]])
+                pairs, seen = np.unique(doc * CELLS + cell), True
                 for label in (0, 1):
                     total[label] += np.bincount(pairs[toxic[pairs // CELLS] == label] % CELLS, minlength=CELLS).astype("int32")
         blocks = range(0, CELLS, BLOCK) if seen else ()

@@ -175,6 +175,13 @@ def test_words_disguised_at_their_end_or_by_doubled_letters(spelling, text, word
     assert holds(spelling, text, word)
 
 
+def test_copies_count_once_however_they_are_dealt(spark):
+    rows = spark.createDataFrame([("you idiot", 1)] * 40 + [("a good man", 0)] * 3, "text string, toxic int")
+    model = toxicity.letter_model(rows), toxicity.word_model(rows)
+    one, many = (toxicity.toxic_words(rows.repartition(n), model) for n in (1, 8))
+    assert (one == many).all() and one.max() == np.float32(1 / (1 + toxicity.DOUBT))
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")  # about 300 toxic documents to learn from
     labels = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(os.path.join(folder, "labels.parquet")).collect()}
