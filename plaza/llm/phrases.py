@@ -33,9 +33,9 @@ CONTAINED = 50  # in 100 of a phrase's occurrences
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\x0a\x0b\x0c\x0d"))
 GAPS = BREAKS | np.isin(np.arange(256), list(b" \t"))
 LOWER = np.arange(256, dtype="uint8") + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype("uint8")
-# Words whose sequences are counted at once: their numbers take 21 bits, so three of them fit one integer.
-BLOCK = (1 << 21) - 3
-HELD = 2 * BLOCK
+# Words whose sequences are counted at once: their numbers take 20 bits, so three of them fit one integer.
+BLOCK = (1 << 20) - 3
+HELD = 3 * BLOCK
 MESSAGE = "lang string, part int, kind int, body binary"
 AUTOMATON, QUESTION, ANSWER, COVERED = range(4)
 
@@ -227,9 +227,9 @@ def packed(messages: Iterator[tuple], size: int = 8 << 20) -> Iterator[pa.Record
 
 def delivered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[tuple[int, tuple]]]]:
     """For each language and range, its messages (kind, body) in the order of their kinds."""
-    rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("lang", "part", "kind", "body"))))
+    rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("lang", "part", "kind")), batch.column("body")))
     for key, found in groupby(rows, lambda row: row[:2]):
-        yield key, ((row[2], pickle.loads(row[3])) for row in found)
+        yield key, ((row[2], pickle.loads(row[3].as_buffer())) for row in found)
 
 
 def by_range(messages: DataFrame) -> DataFrame:
@@ -345,7 +345,8 @@ def mine_phrases(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     columns besides lang and text are not looked at.
     """
     spark = docs.sparkSession
-    ranges = partitions(spark)
+    # Several ranges for each shuffle partition even out what the partitions hold.
+    ranges = 4 * partitions(spark)
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     shards = rows.mapInArrow(lambda batches: packed(shard_automata(batches, ranges)), MESSAGE)
     united = settle(by_range(shards).mapInArrow(lambda batches: packed(unite(batches, least)), MESSAGE), "phrase-counts")
