@@ -7,10 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from plaza.plans import accounts, changes, friendships, learning, notifications, orders, posting, quality, retail, social, tables
+from plaza.plans import accounts, changes, friendships, integrity, learning, notifications, orders, posting, quality, replica, retail, social, tables
 from plaza.streaming import feeds
 
-MODULES = (retail, social, notifications, changes, accounts, posting, friendships, orders, tables, quality, learning, feeds)
+MODULES = (retail, social, notifications, changes, accounts, posting, friendships, orders, tables, quality, learning, replica, integrity, feeds)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plaza.functions.text import folded
 from plaza.operators.sequential import accept_on_two_keys, first_in_group
 from plaza.plans.orders import first_reason, flag_known, next_ids, outcomes, requests_of
-from plaza.session import cut_lineage
+from plaza.session import cut_lineage, scratch_path
 from plaza.sources.catalog import Source, open_tables
 from plaza.sources.sinks import write_tables
 
@@ -83,12 +83,12 @@ def _run_accounts(t, kind: str, static_reason, output: str | None, log: bool) ->
     decided = cut_lineage(_decide_accounts(t, reqs, static_reason))
     ids = next_ids(decided.where(F.col("reason").isNull()).select("seq"), t.users, "user_id", "user_id")
     result = outcomes(decided.join(ids, "seq", "left"), "user_id")
-    if output is not None:
-        users = _new_users(decided, ids)
-        tables = {"users": t.users.unionByName(users)}
-        if log:
-            tables["user_log"] = users.select("user_id", F.lit("register").alias("action"), F.col("created_at").alias("log_time"))
-        write_tables(tables, output)
+    output = output or scratch_path(t.spark, "accounts")
+    users = _new_users(decided, ids)
+    tables = {"users": t.users.unionByName(users)}
+    if log:
+        tables["user_log"] = users.select("user_id", F.lit("register").alias("action"), F.col("created_at").alias("log_time"))
+    write_tables(tables, output)
     return result
 
 
@@ -163,24 +163,24 @@ def erase_users(spark: SparkSession, source: Source, output: str | None = None)
         "seq", F.col("reason").isNull().alias("accepted"), "reason",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
     )
-    if output is not None:
-        gone_likes = likes.where(F.col("_s").isNotNull() & F.col("_sp").isNull()).groupBy("post_id").agg(
-            F.count(F.lit(1)).alias("_gone")
-        )
-        kept_posts = posts.where(F.col("_s").isNull()).drop("_s")
-        kept_posts = kept_posts.join(gone_likes, "post_id", "left").withColumn(
-            "like_count", F.col("like_count") - F.coalesce("_gone", F.lit(0))
-        ).select(*t.posts.columns)
-        write_tables(
-            {
-                "users": t.users.join(erased.select("user_id"), "user_id", "left_anti"),
-                "posts": kept_posts,
-                "comments": comments.where(F.col("_s").isNull()).select(*t.comments.columns),
-                "likes": likes.where(F.col("_s").isNull()).select(*t.likes.columns),
-                "friends": friends.where(F.col("_s").isNull()).select(*t.friends.columns),
-            },
-            output,
-        )
+    output = output or scratch_path(t.spark, "erase-users")
+    gone_likes = likes.where(F.col("_s").isNotNull() & F.col("_sp").isNull()).groupBy("post_id").agg(
+        F.count(F.lit(1)).alias("_gone")
+    )
+    kept_posts = posts.where(F.col("_s").isNull()).drop("_s")
+    kept_posts = kept_posts.join(gone_likes, "post_id", "left").withColumn(
+        "like_count", F.col("like_count") - F.coalesce("_gone", F.lit(0))
+    ).select(*t.posts.columns)
+    write_tables(
+        {
+            "users": t.users.join(erased.select("user_id"), "user_id", "left_anti"),
+            "posts": kept_posts,
+            "comments": comments.where(F.col("_s").isNull()).select(*t.comments.columns),
+            "likes": likes.where(F.col("_s").isNull()).select(*t.likes.columns),
+            "friends": friends.where(F.col("_s").isNull()).select(*t.friends.columns),
+        },
+        output,
+    )
     return result
 
 

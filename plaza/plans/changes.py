@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaza.functions.text import folded
+from plaza.session import scratch_path
 from plaza.sources.catalog import Source, open_tables
-from plaza.sources.sinks import read_back, write_new, write_tables
+from plaza.sources.sinks import read_back, write_table, write_tables
 
 VALID_OPS = ("insert", "update", "delete")
 VALID_ENTITIES = ("post", "like", "follow", "user")
@@ -103,10 +104,8 @@ def apply_deltas(table: DataFrame, key: str, counter: str, deltas: DataFrame) ->
 
 
 def _finish(full: DataFrame, shown: list[str], output: str | None) -> DataFrame:
-    if output is None:
-        return full.select(*shown)
-    write_new(full, output)
-    return read_back(full, output).select(*shown)
+    output = output or scratch_path(full.sparkSession, "changed-table")
+    return read_back(full, write_table(full, output)).select(*shown)
 
 
 def maintain_post_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -185,8 +184,7 @@ def like_activity_comments(spark: SparkSession, source: Source, output: str | No
     """
     t = open_tables(spark, source)
     markers = like_markers(_changes(t))
-    if output is None:
-        return markers
+    output = output or scratch_path(t.spark, "like-activity-comments")
     raised = markers.groupBy(F.col("post_id").alias("id")).agg(F.count(F.lit(1)).alias("delta"))
     posts = apply_deltas(t.posts, "post_id", "comment_count", raised)
     paths = write_tables({"comments": markers, "posts": posts}, output)
@@ -210,8 +208,7 @@ def audit_log(spark: SparkSession, source: Source, output: str | None = None) ->
     """Audit rows for new users and new posts; with ``output`` written as user_log and post_log."""
     t = open_tables(spark, source)
     rows = audit_rows(_changes(t))
-    if output is None:
-        return rows
+    output = output or scratch_path(t.spark, "audit-log")
     write_tables(
         {
             "user_log": rows.where(F.col("log_table") == "user_log").select("seq", "user_id", "action", "log_time"),
@@ -266,9 +263,8 @@ def mirror_friendships(spark: SparkSession, source: Source, output: str | None =
         F.col("first.created_at").alias("created_at"),
         F.col("first.seq").alias("seq"),
     )
-    if output is None:
-        return added
-    write_new(t.friends.unionByName(added.drop("seq")), output)
+    output = output or scratch_path(t.spark, "mirror-friendships")
+    write_table(t.friends.unionByName(added.drop("seq")), output)
     return added
 
 
@@ -291,14 +287,14 @@ def purge_post_children(spark: SparkSession, source: Source, output: str | None
         F.coalesce("c", F.lit(0)).cast("bigint").alias("comments_removed"),
         F.coalesce("l", F.lit(0)).cast("bigint").alias("likes_removed"),
     )
-    if output is not None:
-        write_tables(
-            {
-                "comments": t.comments.join(deleted, "post_id", "left_anti"),
-                "likes": t.likes.join(deleted, "post_id", "left_anti"),
-            },
-            output,
-        )
+    output = output or scratch_path(t.spark, "purge-post-children")
+    write_tables(
+        {
+            "comments": t.comments.join(deleted, "post_id", "left_anti"),
+            "likes": t.likes.join(deleted, "post_id", "left_anti"),
+        },
+        output,
+    )
     return report
 
 
@@ -328,14 +324,14 @@ def clean_change_feed(spark: SparkSession, source: Source, output: str | None =
     """Classify every distinct change; with ``output`` write valid changes and a quarantine."""
     t = open_tables(spark, source)
     classified = classify_changes(t.change_feed)
-    if output is not None:
-        write_tables(
-            {
-                "change_feed": classified.where("valid").drop("valid", "reason"),
-                "change_feed_quarantine": classified.where(~F.col("valid")),
-            },
-            output,
-        )
+    output = output or scratch_path(t.spark, "clean-change-feed")
+    write_tables(
+        {
+            "change_feed": classified.where("valid").drop("valid", "reason"),
+            "change_feed_quarantine": classified.where(~F.col("valid")),
+        },
+        output,
+    )
     return classified.select("seq", "op", "entity", "changed_at", "valid", "reason")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plaza.operators.sequential import first_in_group
 from plaza.plans.changes import apply_deltas
 from plaza.plans.orders import first_reason, flag_known, outcomes, requests_of
+from plaza.session import scratch_path
 from plaza.sources.catalog import Source, open_tables
 from plaza.sources.sinks import write_tables
 
@@ -76,13 +77,13 @@ def follow_users(spark: SparkSession, source: Source, output: str | None = None)
     )
     decided = _first_wins(reqs, static, ["user_id", "target_id"], "already_following")
     result = outcomes(decided)
-    if output is not None:
-        new = decided.where(F.col("reason").isNull())
-        edges = new.select("user_id", F.col("target_id").alias("friend_id"), F.lit("accepted").alias("status"), F.col("requested_at").alias("created_at"))
-        following = new.groupBy(F.col("user_id").alias("id")).agg(F.count(F.lit(1)).alias("delta"))
-        followers = new.groupBy(F.col("target_id").alias("id")).agg(F.count(F.lit(1)).alias("delta"))
-        users = apply_deltas(apply_deltas(t.users, "user_id", "following_count", following), "user_id", "follower_count", followers)
-        write_tables({"friends": t.friends.unionByName(edges), "users": users}, output)
+    output = output or scratch_path(t.spark, "follow-users")
+    new = decided.where(F.col("reason").isNull())
+    edges = new.select("user_id", F.col("target_id").alias("friend_id"), F.lit("accepted").alias("status"), F.col("requested_at").alias("created_at"))
+    following = new.groupBy(F.col("user_id").alias("id")).agg(F.count(F.lit(1)).alias("delta"))
+    followers = new.groupBy(F.col("target_id").alias("id")).agg(F.count(F.lit(1)).alias("delta"))
+    users = apply_deltas(apply_deltas(t.users, "user_id", "following_count", following), "user_id", "follower_count", followers)
+    write_tables({"friends": t.friends.unionByName(edges), "users": users}, output)
     return result
 
 
@@ -115,11 +116,11 @@ def send_unique_friend_requests(spark: SparkSession, source: Source, output: str
 
 
 def _finish_pending(t, decided: DataFrame, output: str | None) -> DataFrame:
-    if output is not None:
-        edges = decided.where(F.col("reason").isNull()).select(
-            "user_id", F.col("target_id").alias("friend_id"), F.lit("pending").alias("status"), F.col("requested_at").alias("created_at")
-        )
-        write_tables({"friends": t.friends.unionByName(edges)}, output)
+    output = output or scratch_path(t.spark, "friend-requests")
+    edges = decided.where(F.col("reason").isNull()).select(
+        "user_id", F.col("target_id").alias("friend_id"), F.lit("pending").alias("status"), F.col("requested_at").alias("created_at")
+    )
+    write_tables({"friends": t.friends.unionByName(edges)}, output)
     return outcomes(decided)
 
 
@@ -166,23 +167,23 @@ def accept_friend_requests(spark: SparkSession, source: Source, output: str | No
         F.when(F.col("_won") < F.col("seq"), F.lit("not_pending")).otherwise(F.col("_static")),
     )
     result = outcomes(decided)
-    if output is not None:
-        won = decided.where(F.col("reason").isNull())
-        pairs = won.select("user_id", "target_id", "requested_at")
-        both = pairs.select(F.col("target_id").alias("user_id"), F.col("user_id").alias("friend_id"), "requested_at").unionByName(
-            pairs.select("user_id", F.col("target_id").alias("friend_id"), "requested_at")
-        )
-        hit = t.friends.join(both.select("user_id", "friend_id").distinct().withColumn("_hit", F.lit(True)), ["user_id", "friend_id"], "left")
-        updated = hit.withColumn("status", F.when(F.col("_hit"), F.lit("accepted")).otherwise(F.col("status"))).select(*t.friends.columns)
-        added = both.join(t.friends.select("user_id", "friend_id"), ["user_id", "friend_id"], "left_anti").select(
-            "user_id", "friend_id", F.lit("accepted").alias("status"), F.col("requested_at").alias("created_at")
-        )
-        raised = pairs.select(F.col("user_id").alias("id")).unionByName(pairs.select(F.col("target_id").alias("id")))
-        raised = raised.groupBy("id").agg(F.count(F.lit(1)).alias("delta"))
-        write_tables(
-            {"friends": updated.unionByName(added), "users": apply_deltas(t.users, "user_id", "friend_count", raised)},
-            output,
-        )
+    output = output or scratch_path(t.spark, "accept-friend-requests")
+    won = decided.where(F.col("reason").isNull())
+    pairs = won.select("user_id", "target_id", "requested_at")
+    both = pairs.select(F.col("target_id").alias("user_id"), F.col("user_id").alias("friend_id"), "requested_at").unionByName(
+        pairs.select("user_id", F.col("target_id").alias("friend_id"), "requested_at")
+    )
+    hit = t.friends.join(both.select("user_id", "friend_id").distinct().withColumn("_hit", F.lit(True)), ["user_id", "friend_id"], "left")
+    updated = hit.withColumn("status", F.when(F.col("_hit"), F.lit("accepted")).otherwise(F.col("status"))).select(*t.friends.columns)
+    added = both.join(t.friends.select("user_id", "friend_id"), ["user_id", "friend_id"], "left_anti").select(
+        "user_id", "friend_id", F.lit("accepted").alias("status"), F.col("requested_at").alias("created_at")
+    )
+    raised = pairs.select(F.col("user_id").alias("id")).unionByName(pairs.select(F.col("target_id").alias("id")))
+    raised = raised.groupBy("id").agg(F.count(F.lit(1)).alias("delta"))
+    write_tables(
+        {"friends": updated.unionByName(added), "users": apply_deltas(t.users, "user_id", "friend_count", raised)},
+        output,
+    )
     return result
 
 
@@ -224,23 +225,23 @@ def manage_friendships(spark: SparkSession, source: Source, output: str | None =
         ),
     )
     result = outcomes(decided)
-    if output is not None:
-        done = decided.where(F.col("reason").isNull())
-        deleted = done.where(F.col("action") == "delete").select("_a", "_b").distinct()
-        accepted = (
-            done.where(F.col("action") == "accept")
-            .join(deleted, ["_a", "_b"], "left_anti")
-            .select(F.col("_edge.user_id").alias("user_id"), F.col("_edge.friend_id").alias("friend_id"))
-            .distinct()
-            .withColumn("_hit", F.lit(True))
-        )
-        kept = t.friends.withColumn("_a", _lo("user_id", "friend_id")).withColumn("_b", _hi("user_id", "friend_id")).join(
-            deleted, ["_a", "_b"], "left_anti"
-        )
-        final = kept.join(accepted, ["user_id", "friend_id"], "left").withColumn(
-            "status", F.when(F.col("_hit"), F.lit("accepted")).otherwise(F.col("status"))
-        ).select(*t.friends.columns)
-        write_tables({"friends": final}, output)
+    output = output or scratch_path(t.spark, "manage-friendships")
+    done = decided.where(F.col("reason").isNull())
+    deleted = done.where(F.col("action") == "delete").select("_a", "_b").distinct()
+    accepted = (
+        done.where(F.col("action") == "accept")
+        .join(deleted, ["_a", "_b"], "left_anti")
+        .select(F.col("_edge.user_id").alias("user_id"), F.col("_edge.friend_id").alias("friend_id"))
+        .distinct()
+        .withColumn("_hit", F.lit(True))
+    )
+    kept = t.friends.withColumn("_a", _lo("user_id", "friend_id")).withColumn("_b", _hi("user_id", "friend_id")).join(
+        deleted, ["_a", "_b"], "left_anti"
+    )
+    final = kept.join(accepted, ["user_id", "friend_id"], "left").withColumn(
+        "status", F.when(F.col("_hit"), F.lit("accepted")).otherwise(F.col("status"))
+    ).select(*t.friends.columns)
+    write_tables({"friends": final}, output)
     return result
 
 
@@ -262,32 +263,32 @@ def upsert_follows(spark: SparkSession, source: Source, output: str | None = Non
         ),
     )
     result = outcomes(decided)
-    if output is not None:
-        last = (
-            decided.where(F.col("reason").isNull())
-            .groupBy("user_id", "target_id")
-            .agg(F.max_by(F.struct(F.lower("action").alias("status"), "requested_at"), F.col("seq")).alias("_last"))
-        )
-        touched = last.select("user_id", F.col("target_id").alias("friend_id"))
-        first_seen = t.friends.groupBy("user_id", "friend_id").agg(F.min("created_at").alias("_since"))
-        new_rows = (
-            last.where(F.col("_last.status").isNotNull())
-            .select("user_id", F.col("target_id").alias("friend_id"), F.col("_last.status").alias("status"), F.col("_last.requested_at").alias("_at"))
-            .join(first_seen, ["user_id", "friend_id"], "left")
-            .select("user_id", "friend_id", "status", F.coalesce("_since", "_at").alias("created_at"))
-        )
-        before = (
-            t.friends.join(touched, ["user_id", "friend_id"], "left_semi")
-            .groupBy("user_id", "friend_id")
-            .agg(F.max(F.coalesce(F.lower("status") == "accepted", F.lit(False))).cast("int").alias("_was"))
-        )
-        change = (
-            touched.join(before, ["user_id", "friend_id"], "left")
-            .join(new_rows.select("user_id", "friend_id", (F.col("status") == "accepted").cast("int").alias("_now")), ["user_id", "friend_id"], "left")
-            .select(F.col("friend_id").alias("id"), (F.coalesce("_now", F.lit(0)) - F.coalesce("_was", F.lit(0))).alias("delta"))
-            .groupBy("id")
-            .agg(F.sum("delta").alias("delta"))
-        )
-        friends = t.friends.join(touched, ["user_id", "friend_id"], "left_anti").unionByName(new_rows)
-        write_tables({"friends": friends, "users": apply_deltas(t.users, "user_id", "follower_count", change)}, output)
+    output = output or scratch_path(t.spark, "upsert-follows")
+    last = (
+        decided.where(F.col("reason").isNull())
+        .groupBy("user_id", "target_id")
+        .agg(F.max_by(F.struct(F.lower("action").alias("status"), "requested_at"), F.col("seq")).alias("_last"))
+    )
+    touched = last.select("user_id", F.col("target_id").alias("friend_id"))
+    first_seen = t.friends.groupBy("user_id", "friend_id").agg(F.min("created_at").alias("_since"))
+    new_rows = (
+        last.where(F.col("_last.status").isNotNull())
+        .select("user_id", F.col("target_id").alias("friend_id"), F.col("_last.status").alias("status"), F.col("_last.requested_at").alias("_at"))
+        .join(first_seen, ["user_id", "friend_id"], "left")
+        .select("user_id", "friend_id", "status", F.coalesce("_since", "_at").alias("created_at"))
+    )
+    before = (
+        t.friends.join(touched, ["user_id", "friend_id"], "left_semi")
+        .groupBy("user_id", "friend_id")
+        .agg(F.max(F.coalesce(F.lower("status") == "accepted", F.lit(False))).cast("int").alias("_was"))
+    )
+    change = (
+        touched.join(before, ["user_id", "friend_id"], "left")
+        .join(new_rows.select("user_id", "friend_id", (F.col("status") == "accepted").cast("int").alias("_now")), ["user_id", "friend_id"], "left")
+        .select(F.col("friend_id").alias("id"), (F.coalesce("_now", F.lit(0)) - F.coalesce("_was", F.lit(0))).alias("delta"))
+        .groupBy("id")
+        .agg(F.sum("delta").alias("delta"))
+    )
+    friends = t.friends.join(touched, ["user_id", "friend_id"], "left_anti").unionByName(new_rows)
+    write_tables({"friends": friends, "users": apply_deltas(t.users, "user_id", "follower_count", change)}, output)
     return result

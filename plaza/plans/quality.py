@@ -237,7 +237,10 @@ def recount_order_totals(spark: SparkSession, source: Source, output: str | None
     stored = scratch_path(spark, "order-totals")
     write_new(flagged, stored)
     flagged = read_back(flagged, stored)
-    write_tables({"purchases": flagged.drop("changed")}, output or scratch_path(spark, "recounted"))
+    # Stored totals keep their declared type; one that doesn't fit stops the job.
+    kind = dict(t.purchases.dtypes)["total_amount"]
+    fits = F.coalesce(F.col("total_amount").try_cast(kind), F.raise_error(F.concat(F.lit("total too large for purchases: order "), F.col("order_id"))).cast(kind))
+    write_tables({"purchases": flagged.drop("changed").withColumn("total_amount", fits)}, output or scratch_path(spark, "recounted"))
     return flagged.select("order_id", "total_amount", "changed")
 
 

@@ -29,7 +29,7 @@ from plaza.functions.clock import wall_clock
 from plaza.functions.text import folded
 from plaza.session import scratch_path
 from plaza.sources.catalog import Source, open_tables
-from plaza.sources.sinks import read_back, write_new
+from plaza.sources.sinks import read_back, write_table
 
 MONEY = "decimal(12,2)"
 MONEY_SUM = "decimal(22,2)"
@@ -818,8 +818,7 @@ def update_product(
         }
     ).select("product_id", "product_name", "category_id", "category_name", "price", "stock")
     output = output or scratch_path(spark, "update-product")
-    write_new(changed, output)
-    return read_back(changed, output)
+    return read_back(changed, write_table(changed, output))
 
 
 UPDATE_PRODUCT_SQL = """
@@ -830,3 +829,56 @@ SELECT product_id,
        stock
 FROM products
 """
+
+
+def customer_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """For buyers by the month of their first order: how many ordered in each later month.
+
+    Orders shrink to one row per customer and month before anything else, so a
+    customer's rows are at most as many as there are months.
+    """
+    t = open_tables(spark, source)
+    month = F.trunc("order_date", "month")
+    active = t.purchases.select("customer_id", month.alias("_month")).dropna().distinct()
+    first = F.min("_month").over(Window.partitionBy("customer_id"))
+    after = F.months_between("_month", "cohort_month").cast("int")
+    counts = active.withColumn("cohort_month", first).groupBy("cohort_month", after.alias("months_after")).agg(F.count(F.lit(1)).alias("active"))
+    # One row per pair of months: small, whatever the number of orders.
+    size = F.max(F.when(F.col("months_after") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "months_after", size.alias("customers"), "active")
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM purchases),
+c AS (SELECT customer_id, min(month) AS cohort FROM m GROUP BY customer_id),
+s AS (SELECT cohort, count(*) AS customers FROM c GROUP BY cohort)
+SELECT c.cohort AS cohort_month, CAST(date_diff('month', c.cohort, m.month) AS INTEGER) AS months_after, any_value(s.customers), count(*)
+FROM m JOIN c ON c.customer_id = m.customer_id JOIN s ON s.cohort = c.cohort GROUP BY c.cohort, m.month
+"""
+
+
+def bought_together(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
+    """For each product the ``k`` others that were most often in the same order, ties to the smaller id.
+
+    Lines shrink to one row per order and product, and each pair is counted
+    once, from the smaller id; the two directions part only after counting.
+    """
+    t = open_tables(spark, source)
+    names = t.products.select("product_id", "product_name")
+    bought = t.purchase_lines.select("order_id", "product_id").distinct().join(names.select("product_id"), "product_id", "left_semi")
+    other = bought.select("order_id", F.col("product_id").alias("other_id"))
+    pairs = bought.join(other, "order_id").where("product_id < other_id").groupBy("product_id", "other_id").agg(F.count(F.lit(1)).alias("orders"))
+    both = F.array(F.struct("product_id", "other_id"), F.struct(F.col("other_id").alias("product_id"), F.col("product_id").alias("other_id")))
+    every = pairs.select(F.explode(both).alias("_p"), "orders").select("_p.*", "orders")
+    best = Window.partitionBy("product_id").orderBy(F.desc("orders"), "other_id")
+    top = every.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+    named = names.select(F.col("product_id").alias("other_id"), F.col("product_name").alias("other_name"))
+    return top.join(named, "other_id").select("product_id", "position", "other_id", "other_name", "orders")
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM purchase_lines WHERE product_id IN (SELECT product_id FROM products)),
+c AS (SELECT a.product_id, o.product_id AS other_id, count(*) AS orders FROM b a JOIN b o ON o.order_id = a.order_id AND o.product_id <> a.product_id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY orders DESC, other_id) AS position FROM c)
+SELECT r.product_id, CAST(position AS INTEGER), other_id, p.product_name, orders FROM r JOIN products p ON p.product_id = r.other_id WHERE position <= 5
+"""

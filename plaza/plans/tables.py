@@ -1,7 +1,7 @@
 """Table jobs: typed loads, a read-optimised layout, schema changes and bulk deletes.
 
-Every job reads its inputs and writes to a new folder; an input is never
-overwritten, so a rerun on the same input writes the same tables.
+No job writes over its input: loads need a new folder, the others replace a
+table by a new version of it.
 """
 
 from __future__ import annotations
@@ -12,11 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaza.functions.clock import wall_clock
-from plaza.sources.catalog import SHOP_TABLES, SOCIAL_TABLES, Source, open_tables, read_table
-from plaza.sources.sinks import read_back, write_new, write_tables
+from plaza.sources.catalog import SHOP_TABLES, SOCIAL_TABLES, Source, open_tables, read_table, table_path
+from plaza.sources.sinks import read_back, write_new, write_table
 from plaza.session import scratch_path
 
 
+def _write_load(frames: dict[str, DataFrame], folder: str) -> dict[str, str]:
+    """Write loaded tables to a folder that has none of them: a load starts a store and never replaces one."""
+    paths = {name: table_path(folder, name) for name in frames}
+    for name, df in frames.items():
+        write_new(df, paths[name])
+    return paths
+
+
 def _count_report(rows: list[tuple[str, DataFrame, DataFrame]], third: str, third_of) -> DataFrame:
     """One row per table from (name, read frame, written frame); every count is a distributed count."""
     report = None
@@ -60,7 +68,7 @@ def load_social_tables(spark: SparkSession, source: str, output: str | None = No
     typed = dict(raw)
     typed["likes"] = dedupe_likes(raw["likes"])
     typed["friends"] = dedupe_friends(raw["friends"])
-    paths = write_tables(typed, output)
+    paths = _write_load(typed, output)
     written = [(name, raw[name], read_back(typed[name], paths[name])) for name in SOCIAL_TABLES]
     return _count_report(written, "rows_dropped", F.col("rows_read") - F.col("rows_written"))
 
@@ -71,7 +79,7 @@ def load_shop_tables(spark: SparkSession, source: str, output: str | None = None
     raw = {name: read_table(spark, source, name) for name in SHOP_TABLES}
     typed = dict(raw)
     typed["purchases"] = raw["purchases"].withColumn("status", F.lower(F.trim("status")))
-    paths = write_tables(typed, output)
+    paths = _write_load(typed, output)
     report = None
     for name in SHOP_TABLES:
         back = read_back(typed[name], paths[name])
@@ -104,8 +112,7 @@ def cluster_posts(spark: SparkSession, source: Source, output: str | None = None
         .sortWithinPartitions("created_month", "_day", "user_id", "created_at")
         .drop("_day")
     )
-    write_new(laid_out, output, partition_by=["created_month"])
-    return spark.read.parquet(output).select(*posts.columns)
+    return spark.read.parquet(write_table(laid_out, output, partition_by=["created_month"])).select(*posts.columns)
 
 
 def _months_between(start: dt.datetime, end: dt.datetime) -> list[str]:
@@ -172,8 +179,7 @@ def evolve_staff_schema(spark: SparkSession, source: Source, output: str | None
         "employee_id", "employee_name", F.lit(None).cast("string").alias("email"), "position", "salary"
     )
     output = output or scratch_path(spark, "evolve-staff-schema")
-    write_new(evolved, output)
-    return read_back(evolved, output)
+    return read_back(evolved, write_table(evolved, output))
 
 
 def append_rows(target: DataFrame, rows: DataFrame, defaults: dict | None = None) -> DataFrame:
@@ -199,8 +205,7 @@ def delete_old_messages(
     at = F.col("created_at")
     kept = t.messages.where((at >= wall_clock(cutoff)) | at.isNull())
     output = output or scratch_path(spark, "delete-old-messages")
-    write_new(kept, output)
-    return read_back(kept, output)
+    return read_back(kept, write_table(kept, output))
 
 
 DELETE_OLD_MESSAGES_SQL = """

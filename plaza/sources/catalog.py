@@ -12,9 +12,11 @@ import os
 from collections.abc import Mapping
 from typing import Union
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
+from plaza.sources.versions import current_paths, history
+
 # Declared schemas of the project's tables (DDL strings).
 SCHEMAS: dict[str, str] = {
     "users": (
@@ -66,12 +68,35 @@ SCHEMAS: dict[str, str] = {
     "course": "course_id bigint, course_name string, description string, sessions int",
     "enrollment": "student_id bigint, course_id bigint, enroll_date date",
     "result": "student_id bigint, course_id bigint, mid_term_score decimal(4,2), final_score decimal(4,2)",
+    # Which change led to which notification.
+    "notified": "seq bigint, notification_id bigint",
     "notifications": (
         "notification_id bigint, user_id bigint, type string, content string, is_read boolean, "
         "created_at timestamp_ntz"
     ),
 }
 
+# What columns hold in rows that don't name them; the others hold NULL.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "users": {"gender": "male", "post_count": 0, "follower_count": 0, "following_count": 0, "friend_count": 0},
+    "posts": {"like_count": 0, "comment_count": 0},
+    "staff": {"revenue": 0},
+    "notifications": {"is_read": False},
+}
+
+# Each table's references to others: column, table, and that table's key.
+REFERENCES: dict[str, tuple[tuple[str, str, str], ...]] = {
+    "posts": (("user_id", "users", "user_id"),),
+    "comments": (("user_id", "users", "user_id"), ("post_id", "posts", "post_id")),
+    "likes": (("user_id", "users", "user_id"), ("post_id", "posts", "post_id")),
+    "friends": (("user_id", "users", "user_id"), ("friend_id", "users", "user_id")),
+    "messages": (("sender_id", "users", "user_id"), ("receiver_id", "users", "user_id")),
+    "purchases": (("customer_id", "users", "user_id"), ("employee_id", "staff", "employee_id")),
+    "purchase_lines": (("order_id", "purchases", "order_id"), ("product_id", "products", "product_id")),
+    "enrollment": (("student_id", "student", "student_id"), ("course_id", "course", "course_id")),
+    "result": (("student_id", "student", "student_id"), ("course_id", "course", "course_id")),
+}
+
 SOCIAL_TABLES = ("users", "posts", "comments", "likes", "friends", "messages")
 SHOP_TABLES = ("products", "staff", "purchases", "purchase_lines")
 
@@ -101,12 +126,16 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table from a folder with its declared schema."""
+def read_table(spark: SparkSession, folder: str, name: str, log: list[Row] | None = None) -> DataFrame:
+    """Read the current version of one table of a folder with its declared schema.
+
+    ``log`` is the folder's ``history`` if it is already known.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(folder, name))
+    log = history(spark, folder) if log is None else log
+    return reader.parquet(*current_paths(folder, os.path.basename(table_path(folder, name)), log))
 
 
 class Tables:
@@ -123,6 +152,7 @@ class Tables:
         else:
             self._folder = str(source)
             self._frames = {}
+        self._log = source._log if isinstance(source, Tables) else None
 
     @property
     def folder(self) -> str | None:
@@ -132,7 +162,9 @@ class Tables:
         if name not in self._frames:
             if self._folder is None:
                 raise KeyError(f"table {name!r} is not in this source")
-            self._frames[name] = read_table(self.spark, self._folder, name)
+            if self._log is None:
+                self._log = history(self.spark, self._folder)
+            self._frames[name] = read_table(self.spark, self._folder, name, self._log)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
