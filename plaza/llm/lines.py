@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaza.llm.common import WORD, read, settle, text_key
+from plaza.operators.ids import default_buckets, number_rows, with_bucket
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -25,6 +26,9 @@ SPACE = r"[\x20\x09-\x0D]+"
 # Rarity is counted in so many cells by hash: a fixed size, whatever the corpus.
 CELLS = 1 << 14
 LAST = (1 << 63) - 1
+# Bits that note a line's number of tokens, and the position of one of them.
+BITS = 10
+LONG = (1 << BITS) - 1
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -39,8 +43,8 @@ def words_of(line: Column | str) -> Column:
 
 def shingles(line: Column | str, words: int) -> Column:
     """Hashes of the line's runs of ``words`` words; a shorter line is one run."""
-    starts = lambda found: F.sequence(F.lit(1), F.greatest(F.size(found) - words + 1, F.lit(1)))
-    hashes = lambda found: F.transform(starts(found), lambda i: F.xxhash64(F.slice(found, i, words)))
+    starts = lambda found: F.sequence(F.lit(0), F.greatest(F.size(found) - words, F.lit(0)))
+    hashes = lambda found: F.transform(starts(found), lambda i: F.xxhash64(*[F.get(found, i + k) for k in range(words)]))
     return once(F.transform(words_of(line), lambda w: F.xxhash64(w)), hashes)
 
 
@@ -67,53 +71,62 @@ def rarity(rows: DataFrame, words: int) -> Column:
 
 
 def line_sets(rows: DataFrame, places: DataFrame, counts: Column, words: int) -> DataFrame:
-    """(at, tokens) of the lines at ``places`` (id, key, line): their shingles, rarest first.
+    """(n, tokens) of the lines at ``places`` (n, id, key, line): their shingles, rarest first.
 
     A token holds the count of its cell in its upper bits and the shingle's
     hash in the lower 44, so that sorting the numbers sorts by rarity.
     """
-    wanted = places.groupBy("id", "key").agg(F.collect_list("line").alias("at"))
-    numbered = once(F.split("text", "\n"), lambda lines: F.transform("at", lambda i: F.struct(i.alias("line"), lines[i].alias("text"))))
-    lines = rows.join(wanted, ["id", "key"]).select("id", "key", F.explode(numbered).alias("l")).select("id", "key", "l.line", "l.text")
+    wanted = places.groupBy("id", "key").agg(F.collect_list(F.struct("line", "n")).alias("at"))
+    texts = once(F.split("text", "\n"), lambda lines: F.transform("at", lambda at: F.struct(at["n"].alias("n"), lines[at["line"]].alias("text"))))
+    lines = rows.join(wanted, ["id", "key"]).select(F.explode(texts).alias("l")).select("l.*")
     token = lambda s: F.shiftleft(F.least(counts[F.pmod(s, F.lit(CELLS)).cast("int")], F.lit((1 << 19) - 1)), 44).bitwiseOR(F.shiftrightunsigned(s, 20))
-    return lines.select(F.struct("id", "key", "line").alias("at"), F.sort_array(F.array_distinct(F.transform(shingles("text", words), token))).alias("tokens"))
+    return lines.select("n", F.sort_array(F.array_distinct(F.transform(shingles("text", words), token))).alias("tokens"))
 
 
 def shared_prefixes(sets: DataFrame, similarity: float) -> DataFrame:
-    """(token, line, lead) for each token in a line's prefix that is in another line's too.
+    """(token, line, lead) for each token in a line's prefix that is in another line's too; ``lead`` is the earliest line with it.
 
-    ``line`` and ``lead`` hold a line's place, its number of tokens and the
-    token's position among them; ``lead`` is the earliest line with the token.
+    A line is one long here: its number, how many tokens it has, and the
+    token's position among them. The entries are dealt by token once, for the
+    search for the earliest as well as for the join with it.
     """
     size = F.size("tokens")
     first = (size - F.ceil(size * F.lit(similarity)) + 1).cast("int")
-    entries = sets.select("at", size.alias("size"), F.posexplode(F.slice("tokens", F.lit(1), first)).alias("place", "token"))
-    entries = settle(entries.select("token", F.struct("at", "size", "place").alias("line")), "prefixes")
-    leads = entries.groupBy("token").agg(F.min("line").alias("lead"), F.max("line").alias("last")).where("lead.at < last.at").drop("last")
-    return settle(entries.join(leads, "token").distinct(), "shared-prefixes")
+    entries = sets.select("n", size.alias("size"), F.posexplode(F.slice("tokens", F.lit(1), first)).alias("place", "token"))
+    small = lambda c: F.least(F.col(c), F.lit(LONG)).cast("bigint")
+    line = F.shiftleft("n", 2 * BITS).bitwiseOR(F.shiftleft(small("size"), BITS)).bitwiseOR(small("place"))
+    dealt = entries.select("token", line.alias("line")).repartition("token")
+    leads = dealt.groupBy("token").agg(F.min("line").alias("lead"), F.max("line").alias("last")).where("lead < last").drop("last")
+    return settle(dealt.join(leads, "token").distinct(), "shared-prefixes")
+
+
+def number(line: str) -> Column:
+    return F.shiftright(line, 2 * BITS)
 
 
 def near(a: str, b: str, similarity: float) -> Column:
     """Whether the line ``a`` is earlier than ``b`` and sizes and positions allow enough shared tokens.
 
-    The shared token looked at is the first, so all others that are shared follow it.
+    The shared token looked at is the first, so all others that are shared
+    follow it. Of lines with too many tokens to note, only the order is judged.
     """
-    size = [F.col(f"{x}.size") for x in (a, b)]
-    following = F.least(*[F.col(f"{x}.size") - F.col(f"{x}.place") for x in (a, b)])
+    size = [F.shiftright(x, BITS).bitwiseAND(LONG) for x in (a, b)]
+    following = F.least(*[n - F.col(x).bitwiseAND(LONG) for n, x in zip(size, (a, b))])
     enough = following >= (size[0] + size[1]) * F.lit(similarity / (1 + similarity)) - 1e-6
-    return (F.col(f"{a}.at") < F.col(f"{b}.at")) & (F.least(*size) >= F.greatest(*size) * F.lit(similarity) - 1e-6) & enough
+    alike = F.least(*size) >= F.greatest(*size) * F.lit(similarity) - 1e-6
+    return (number(a) < number(b)) & ((F.greatest(*size) == LONG) | (alike & enough))
 
 
 def later_matches(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The places (at) of lines whose whole sets match that of the earlier line they are paired with."""
-    sides = [sets.select(F.col("at").alias(s), F.col("tokens").alias(f"{s}_tokens")) for s in ("earlier", "later")]
+    """The numbers of lines whose whole sets match that of the earlier line they are paired with."""
+    sides = [sets.select(F.col("n").alias(s), F.col("tokens").alias(f"{s}_tokens")) for s in ("earlier", "later")]
     shared = F.size(F.array_intersect("earlier_tokens", "later_tokens"))
     same = shared >= (F.size("earlier_tokens") + F.size("later_tokens") - shared) * F.lit(similarity) - 1e-9
-    return pairs.distinct().join(sides[0], "earlier").join(sides[1], "later").where(same).select(F.col("later").alias("at")).distinct()
+    return pairs.distinct().join(sides[0], "earlier").join(sides[1], "later").where(same).select(F.col("later").alias("n")).distinct()
 
 
 def similar_to_earlier(rows: DataFrame, places: DataFrame, counts: Column, words: int, similarity: float) -> DataFrame:
-    """Those of ``places``, as (at), whose line is similar to that of an earlier place.
+    """Those of ``places`` (n, id, key, line), as (n), whose line is similar to one with a smaller number.
 
     One match is enough to remove a line. So each line is first compared with
     the earliest line under each of its tokens, which settles most lines of a
@@ -121,12 +134,13 @@ def similar_to_earlier(rows: DataFrame, places: DataFrame, counts: Column, words
     left are compared with every earlier line that shares a token.
     """
     shared = shared_prefixes(line_sets(rows, places, counts, words), similarity)
-    members = shared.select("line.at").distinct().select("at.*")
-    sets = settle(line_sets(rows, members, counts, words).dropDuplicates(["at"]), "line-sets")
-    pair = lambda a, b: [F.col(f"{a}.at").alias("earlier"), F.col(f"{b}.at").alias("later")]
-    led = settle(later_matches(shared.where(near("lead", "line", similarity)).select(*pair("lead", "line")), sets, similarity), "led-lines")
-    left = shared.withColumn("at", F.col("line.at")).join(led, "at", "left_anti").select("token", F.col("line").alias("b"), "lead")
-    others = shared.where("line.at <> lead.at").select("token", F.col("line").alias("a"))
+    pair = lambda a, b: [number(a).alias("earlier"), number(b).alias("later")]
+    first = shared.where(near("lead", "line", similarity)).select(*pair("lead", "line")).distinct()
+    members = shared.select(number("line").alias("n")).distinct()
+    sets = settle(line_sets(rows, places.join(members, "n", "left_semi"), counts, words).dropDuplicates(["n"]), "line-sets")
+    led = settle(later_matches(first, sets, similarity), "led-lines")
+    left = shared.withColumn("n", number("line")).join(led, "n", "left_anti").select("token", F.col("line").alias("b"))
+    others = shared.where("line <> lead").select("token", F.col("line").alias("a"))
     pairs = others.join(left, "token").where(near("a", "b", similarity)).select(*pair("a", "b"))
     return led.unionByName(later_matches(pairs, sets, similarity))
 
@@ -135,9 +149,11 @@ def mark_lines(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARI
     """The rows of ``docs`` with two keys, and (id, key, gone): the numbers of the lines to remove."""
     rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)).alias("id"), text_key().alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = settle(occurrences(rows), "lines")
-    first = settle(found.groupBy("hash").agg(F.min(F.struct("id", "key", "line")).alias("at")), "first-lines")
-    later = similar_to_earlier(rows, first.select("at.*"), rarity(rows, words), words, similarity)
-    judged = first.join(later.withColumn("later", F.lit(True)), "at", "left")
+    first = found.groupBy("hash").agg(F.min(F.struct("id", "key", "line")).alias("at")).select("hash", "at.*")
+    buckets = with_bucket(first, "id", default_buckets(first))
+    numbered = settle(number_rows(buckets, F.col("_bucket"), [F.col("id"), F.col("key"), F.col("line")], 1, "n"), "first-lines")
+    later = similar_to_earlier(rows, numbered.drop("hash"), rarity(rows, words), words, similarity)
+    judged = numbered.join(later.withColumn("later", F.lit(True)), "n", "left").select("hash", "later", F.struct("id", "key", "line").alias("at"))
     gone = found.join(judged, "hash").where(F.col("later") | (F.struct("id", "key", "line") != F.col("at")))
     return rows, gone.groupBy("id", "key").agg(F.collect_set("line").alias("gone"))
 
