@@ -37,11 +37,14 @@ BLOCK = 1 << 14
 BEGINNINGS = (4, 5, 6, 7)
 # Pseudo-documents without toxicity that a word has to outweigh, so that rare words prove nothing.
 DOUBT = 12.0
+# The share of toxic documents from which a word counts as one more telling one.
+TELLING = 0.25
 LETTERS = np.zeros(256, "int64")
 LETTERS[97:123] = LETTERS[65:91] = np.arange(1, 27)
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SIGNS = np.isin(np.arange(256), [ord(c) for c in DISGUISES if ord(c) < 128])
 CLOSING = np.isin(np.arange(256), [33, 34, 44, 46, 58, 59, 63])  # punctuation that may close a word
+MARKS = np.isin(np.arange(256), list(b"!#$%&*+-./:;=?@^_|~"))
 CACHED = 200_000
 DOUBLED = re.compile(r"(.)\1+")
 # A word so much rarer (in log-probability) than its form without doubled letters may be a disguise of it.
@@ -137,8 +140,19 @@ def restore(word: str, model: list, doubled: float = -3.0) -> str:
     return "".join(reversed(letters))
 
 
+def without_closing(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The ends of words without what closes or adorns them: punctuation, or one sign three times."""
+    last = ends - 1
+    for _ in range(2):
+        adorned = (last - starts > 2) & MARKS[data[last]] & (data[last] == data[last - 1]) & (data[last] == data[last - 2])
+        last = last - 3 * adorned
+        for _ in range(3):
+            last = last - (CLOSING[data[last]] & (last > starts))
+    return last + 1
+
+
 def disguised(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, doc: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """(first word, characters) of what may hide a word: signs among or after letters, letters repeated or spaced out.
+    """(first word, characters) of what may hide a word: signs among or after letters, letters repeated or, after a space, spaced out.
 
     Words with a doubled letter are among them, most of which are plain.
     """
@@ -148,21 +162,21 @@ def disguised(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, doc: np.nd
     inner[:-1] = (SIGNS | ((np.arange(256) == 46) | (np.arange(256) == 45) | (np.arange(256) == 95)))[data[:-1]] & letter[1:]
     double = np.zeros(len(data), bool)
     double[1:] = letter[1:] & (data[1:] == data[:-1])
-    last = ends - 1
-    for _ in range(3):
-        last = last - (CLOSING[data[last]] & (last > starts))
     length = ends - starts
+    whole, ends = ends, without_closing(data, starts, ends)
+    last = ends - 1
     letters = count(letter)
     odd = (letters > 0) & ((count(inner) > 0) | (count(double) > 0) | SIGNS[data[last]] & ~CLOSING[data[last]])
     for i in np.flatnonzero(odd).tolist():
         yield i, data[starts[i] : ends[i]].tobytes()
+    ends = whole
     # The last letter of a run may carry the sentence's punctuation.
     alone = (length == 1) | (length == 2) & CLOSING[data[np.maximum(ends - 1, 0)]]
     single = np.flatnonzero(alone & (letter | SIGNS[data])[starts])
     first = np.flatnonzero(np.concatenate([[True], (np.diff(single) > 1) | (np.diff(doc[single]) > 0)])[: len(single)])
     size = np.diff(np.append(first, len(single)))
     for a, n in zip(single[first[size > 2]].tolist(), size[size > 2].tolist()):
-        yield a, data[starts[a : a + n]].tobytes()
+        yield a, b" " + data[starts[a : a + n]].tobytes()
 
 
 class WordCells:
@@ -174,9 +188,13 @@ class WordCells:
 
     def readings(self, word: bytes) -> bytes:
         """Plain spellings of a disguised word and the words that these are made of, each followed by a space."""
-        text = word.decode("utf-8", "ignore").rstrip("!\",.:;?")
+        text = word.decode("utf-8", "ignore").lstrip().rstrip("!\",.:;?")
+        runs = DOUBLED.findall(text)
+        if len(runs) == 1 and word[:1] != b" " and text.isascii() and text.isalpha():
+            # With one run of equal letters all spellings are few: the letter once or twice.
+            return f"{DOUBLED.sub(r'\1', text)} {DOUBLED.sub(r'\1\1', text)} ".encode()
         plain = {restore(text, self.model): 0}
-        if DOUBLED.search(text):
+        if runs:
             # Whether a doubled letter is meant is open: it is also dropped, and also kept.
             spelled = DOUBLED.sub(lambda m: DISGUISES.get(m[1], m[1])[:1] * len(m[0]), text)
             plain |= {restore(text, self.model, -0.2): 0, restore(spelled, self.model, -30.0): 0}
@@ -198,7 +216,7 @@ class WordCells:
         doc = np.searchsorted(upto, starts, side="right")
         extra, owner = [], []
         for i, word in disguised(data, starts, ends, doc):
-            key = word, ends[i] - starts[i] < len(word)
+            key = word, b" " in word
             if key not in self.known:
                 # Letters spaced out are no word as they stand.
                 self.known[key] = self.readings(word) if key[1] or not self.ordinary(word) else b""
@@ -215,9 +233,8 @@ class WordCells:
 
     @staticmethod
     def cells(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        marks = CLOSING[data]
         spans, docs, cells = Spans(data), [], []
-        bare = np.where((ends > starts) & marks[np.maximum(ends - 1, 0)], ends - 1, ends)
+        bare = without_closing(data, starts, ends)
         for n in (0, *BEGINNINGS):
             chosen = np.flatnonzero(bare - starts > n) if n else np.flatnonzero(bare > starts)
             to = starts[chosen] + n if n else bare[chosen]
@@ -232,22 +249,24 @@ def quarter() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4, F.lit(0))
 
 
-def highest_share(texts: pa.Array, cells_of: WordCells, shares: np.ndarray) -> np.ndarray:
-    """For each text, the share of its most telling word."""
+def evidence(texts: pa.Array, cells_of: WordCells, shares: np.ndarray) -> np.ndarray:
+    """From 0 to 1 for each text: the share of its most telling word, and how many telling ones it has, up to ten."""
     doc, cell = cells_of(texts)
+    share = shares[cell]
     highest = np.zeros(len(texts))
-    np.maximum.at(highest, doc, shares[cell])
-    return highest
+    np.maximum.at(highest, doc, share)
+    telling = np.unique(doc[share > TELLING] * CELLS + cell[share > TELLING]) // CELLS
+    return (highest + 0.1 * np.minimum(np.bincount(telling, minlength=len(texts)), 10)) / 2
 
 
 def calibration(rows: DataFrame, model: Spelling, shares: np.ndarray, bins: int = 200) -> np.ndarray:
-    """The chance of a toxic label at each level of the highest share, made to rise with it (pool adjacent violators)."""
+    """The chance of a toxic label at each level of the evidence, made to rise with it (pool adjacent violators)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells_of = WordCells(model)
         for batch in batches:
             for part in slices(batch, 0):
-                level = (highest_share(part.column(0), cells_of, shares) * bins).astype("int64")
+                level = (evidence(part.column(0), cells_of, shares) * bins).astype("int64")
                 yield pa.RecordBatch.from_arrays([pa.array(level), part.column(1)], ["level", "toxic"])
 
     pools: list[list[float]] = []  # toxic, all, levels
@@ -319,9 +338,9 @@ def scorer(docs: DataFrame, labels: DataFrame, most: int) -> Callable[[Column],
         for texts in batches:
             found = [np.zeros(0)]
             for part in slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), 0):
-                highest = highest_share(part.column(0), cells_of, known)
-                # The share itself orders documents of one level.
-                found.append(0.99 * chances[(highest * (len(chances) - 1)).astype("int64")] + 0.01 * highest)
+                level = evidence(part.column(0), cells_of, known)
+                # The evidence itself orders documents of one level.
+                found.append(0.99 * chances[(level * (len(chances) - 1)).astype("int64")] + 0.01 * level)
             yield pd.Series(np.concatenate(found))
 
     return score
@@ -330,8 +349,8 @@ def scorer(docs: DataFrame, labels: DataFrame, most: int) -> Callable[[Column],
 def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> DataFrame:
     """Every document's (doc_id, held_out, score, predicted).
 
-    The score, from 0 to 1, is the chance of a toxic label given the most
-    telling word of the restored text; ``predicted`` is 1 from 0.3 on. Null
+    The score, from 0 to 1, is the chance of a toxic label given the
+    telling words of the restored text; ``predicted`` is 1 from 0.3 on. Null
     and empty texts score lowest. Without toxic labels no text is predicted. Repeated rows get equal scores. Labels are
     used for learning only.
     """
