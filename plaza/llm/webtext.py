@@ -37,10 +37,13 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<head\b[^>]*>.*?</head\s*>|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.S | re.I,
-)
+# Each pattern has the same groups: hidden element, slash, name, attributes.
+HEAD = re.compile(r"<head\b[^>]*>.*?</head\s*>|(?!)()()()()", re.S | re.I)
+HEAD_END = re.compile(r"</head\s*>", re.I)
+SPECIAL = rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"
+TAG = re.compile(SPECIAL + r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>""", re.S | re.I)
+# A tag whose quotes are left open ends at the next bracket.
+LOOSE = re.compile(SPECIAL + r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|banner|sponsor(?:ed)?|promo(?:tion)?|sidebar|menu|nav|navbar|navigation|breadcrumbs?|"
@@ -49,6 +52,12 @@ BOILERPLATE = re.compile(
     re.I,
 )
 UNSEEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+# In an article, words that may also name a part of it count only alone or before what marks a list or box.
+DOUBTFUL = re.compile(
+    r"(?:^|[\s_-])(?:notice|alert|related|recommended|recommendations|search|social|sharing|share|sponsor(?:ed)?|promo(?:tion)?|widget|respond|replies|popup|subscription|consent)"
+    r"(?=[_-](?!(?:articles?|box|buttons?|content|form|icons?|items?|links?|list|news|posts?|reading|section|stories|topics?|widget)\b))",
+    re.I,
+)
 SHORT, LONG = 70, 200
 GOOD, OPEN, BAD = 1, 0, -1
 
@@ -60,9 +69,29 @@ def set_apart(name: str, attributes: str, in_article: bool) -> bool:
     if not attributes or name in ("body", "html", "article", "main"):
         return False
     words = " ".join("".join(m) for m in NAMED.findall(attributes))
+    if in_article:
+        words = DOUBTFUL.sub(" ", words)
     return bool(BOILERPLATE.search(words) or not in_article and re.search(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", words) or UNSEEN.search(attributes))
 
 
+def markup(html: str) -> Iterator[re.Match]:
+    """Tags, comments and hidden elements in page order, in one pass forward however broken the page is."""
+    heads = [m.start() for m in HEAD_END.finditer(html)]
+    last_head, last_bracket = heads[-1] if heads else -1, html.rfind(">")
+    pattern, at = TAG, html.find("<")
+    while at >= 0:
+        if at > last_bracket and not html.startswith("<!--", at):
+            return
+        found = at < last_head and HEAD.match(html, at) or pattern.match(html, at)
+        if not found and pattern is TAG and html[at + 1 : at + 2].isalpha():
+            # Its quotes run on to the page's end; that is found out once.
+            pattern = LOOSE
+            found = pattern.match(html, at)
+        if found:
+            yield found
+        at = html.find("<", found.end() if found else at + 1)
+
+
 def wrappers(tokens: list[re.Match], size: int) -> set[int]:
     """Numbers of the tags whose elements hold the page's main text, whatever their markup says.
 
@@ -99,7 +128,8 @@ def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
     articles = 0
     apart, depth = "", 0  # the element being skipped, and how many of its name are open
     closes = html.lower()
-    tokens = list(TOKEN.finditer(html))
+    tokens = list(markup(html))
+    last_close: dict[str, int] = {}
     kept = None
     for i, token in enumerate(tokens):
         if not apart and token.start() > at:
@@ -125,7 +155,9 @@ def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
                 articles = max(0, articles + (-1 if closing else 1))
         if name and not closing and name not in VOID and set_apart(name, token[4], articles > 0):
             # An element that is never closed would hide the rest of the page.
-            if closes.find(f"</{name}", at) >= 0:
+            if name not in last_close:
+                last_close[name] = closes.rfind(f"</{name}")
+            if last_close[name] >= at:
                 kept = wrappers(tokens, len(html)) if kept is None else kept
                 if i not in kept:
                     apart, depth = name, 1
@@ -137,14 +169,15 @@ def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
 
 def label(text: str, linked: int, in_article: bool) -> int:
     """First pass: good, bad or open, by link density, length and stop words. Markup that names an article counts for it."""
+    words = text.lower().split()
+    density = sum(w in STOP_WORDS for w in words) / len(words)
     if linked > len(text) * (0.6 if in_article else 0.3):
-        return BAD
+        # A sentence of an article may be one link; a menu's entries are short or no sentences.
+        return GOOD if in_article and len(text) >= SHORT and density >= 0.2 else BAD
     if in_article and len(text) >= SHORT:
         return GOOD
     if len(text) < SHORT:
         return OPEN
-    words = text.lower().split()
-    density = sum(w in STOP_WORDS for w in words) / len(words)
     if density >= 0.2 or len(text) >= LONG and density >= 0.08:
         return GOOD
     return OPEN if density >= 0.08 or len(text) >= LONG else BAD

@@ -214,6 +214,22 @@ def test_main_text_within_misleading_markup(page):
     assert webtext.main_text(page.format(text)) == text
 
 
+def test_an_article_keeps_its_paragraphs():
+    text = "The cat and the dog of the house are as old as it is, and that is how they have been with us for years."
+    page = f'<article><p>{text}</p><p><a href="/x">{text}</a></p><div class="related-work"><p>{text}</p></div><div class="related-posts"><p>{text}</p></div></article>'
+    assert webtext.main_text(page) == "\n".join([text] * 3)
+
+
+@pytest.mark.parametrize("part", ['<a "', "<head>", "<!", "<nav>", "<a b='>", "<p", "<script", "</head", "<!--"])
+def test_broken_markup_takes_linear_time(part):
+    import time
+
+    start = time.monotonic()
+    webtext.main_text(part * (1_000_000 // len(part)))
+    webtext.main_text(part * (300_000 // len(part)) + "</head x></nav>")
+    assert time.monotonic() - start < 30
+
+
 def test_comments_longer_than_the_text_are_left_out():
     text = "The cat and the dog of the house are as old as it is, and that is how they have been with us for years."
     assert webtext.main_text(f'<div><p>{text}</p></div><div class="comments"><p>{text * 3}</p></div>') == text
