@@ -73,6 +73,21 @@ def best(query: int, ids: np.ndarray, scores: np.ndarray, floor: float, k: int)
     return pd.DataFrame({"query_id": query, "vec_id": ids[top], "score": scores[top].astype("int64")})
 
 
+def in_ranges(rows: DataFrame, value: str, ranges: int, name: str) -> tuple[DataFrame, list[float]]:
+    """``rows`` with a range number that grows with ``value``, about as many in each, and the values between ranges.
+
+    Rows whose value is itself such a cut are dealt over the ranges beside it by a hash of their id.
+    """
+    cuts = rows.approxQuantile(value, [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
+
+    @F.pandas_udf("int")
+    def place(values: pd.Series, draw: pd.Series) -> pd.Series:
+        low, high = np.searchsorted(cuts, values, "left"), np.searchsorted(cuts, values, "right")
+        return pd.Series(low + draw.to_numpy() % (high - low + 1), dtype="int32")
+
+    return rows.withColumn(name, place(value, F.shiftrightunsigned(F.xxhash64("vec_id"), 1))), cuts
+
+
 def top_products(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the ``k`` rows with the largest inner products.
 
@@ -84,32 +99,36 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     n, asked = rows.count(), queries.count()
     buckets, blocks = 1 + n // BUCKET_ROWS, 1 + asked // BLOCK_QUERIES
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    measured = rows.select("vec_id", "vector", length.alias("length"))
-    cuts = measured.approxQuantile("length", [i / buckets for i in range(1, buckets)], 0.1 / buckets) if buckets > 1 else []
-    # Equal lengths share all their cuts; a hash deals them over the buckets between.
-    below = sum((F.lit(c) < F.col("length")).cast("int") for c in cuts) if cuts else F.lit(0)
-    upto = sum((F.lit(c) <= F.col("length")).cast("int") for c in cuts) if cuts else F.lit(0)
-    bucket = below + F.pmod(F.xxhash64("vec_id"), upto - below + 1).cast("int")
-    dealt = settle(measured.select("vec_id", "vector", bucket.alias("bucket")), "buckets")
-    asking = settle(queries.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")), "queries")
+    measured, cuts = in_ranges(rows.select("vec_id", "vector", length.alias("length")), "length", buckets, "bucket")
+    dealt = settle(measured.select("vec_id", "vector", "bucket"), "buckets")
+    asking = queries.select("vec_id", "vector", length.alias("length"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
 
     def search(found: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
         return best_in_bucket(found, part, k) if len(found) and len(part) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    def meet(asking: DataFrame, part: DataFrame, first: int, last: int) -> DataFrame:
-        every = asking.withColumn("bucket", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        many = part.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
+    def meet(asking: DataFrame, part: DataFrame, first: list[int], last: int) -> DataFrame:
+        """Queries of each block with the buckets from its ``first`` to the ``last``; other pairs are never made."""
+        start = F.get(F.lit(first), F.col("block"))
+        every = asking.where(start <= last).withColumn("bucket", F.explode(F.sequence(start, F.lit(last))))
+        reached = F.filter(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda b: F.get(F.lit(first), b) <= F.col("bucket"))
+        many = part.withColumn("block", F.explode(reached))
         pair = every.groupBy("block", "bucket").cogroup(many.groupBy("block", "bucket"))
         return pair.applyInPandas(search, "query_id bigint, vec_id bigint, score bigint")
 
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     # The longest vectors come first: their products are the floor for all other buckets.
-    longest = settle(meet(asking.withColumn("floor", F.lit(None).cast("double")), dealt.where(F.col("bucket") == buckets - 1), buckets - 1, buckets - 1), "longest")
+    top_bucket = dealt.where(F.col("bucket") == buckets - 1)
+    longest = settle(meet(asking.withColumn("floor", F.lit(None).cast("double")), top_bucket, [buckets - 1] * blocks, buckets - 1), "longest")
     found = longest
     if buckets > 1:
         floors = longest.groupBy("query_id").agg(F.min("score").cast("double").alias("floor"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
-        floored = asking.join(floors.select(F.col("query_id").alias("vec_id"), "floor"), "vec_id", "left")
-        found = found.unionByName(meet(floored, dealt.where(F.col("bucket") < buckets - 1), 0, buckets - 2))
+        floored = asking.drop("block").join(floors.select(F.col("query_id").alias("vec_id"), "floor"), "vec_id", "left")
+        # How long a vector must be to reach a query's floor at all. Queries with similar needs share a block.
+        need = F.when((F.col("floor") > 0) & (F.col("length") > 0), F.col("floor") / F.col("length")).otherwise(0.0)
+        floored = settle(in_ranges(floored.withColumn("need", need), "need", blocks, "block")[0], "floored")
+        least = {row["block"]: row["need"] for row in floored.groupBy("block").agg(F.min("need").alias("need")).toLocalIterator()}
+        first = [int(np.searchsorted(cuts, least.get(b, 0.0) * (1 - 1e-9))) for b in range(blocks)]
+        found = found.unionByName(meet(floored, dealt.where(F.col("bucket") < buckets - 1), first, buckets - 2))
     return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

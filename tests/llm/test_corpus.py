@@ -294,6 +294,21 @@ def test_top_products(spark):
         assert [r["vec_id"] for r in sorted((r for r in found if r["query_id"] == q), key=lambda r: r["rank"])] == wanted
 
 
+def test_top_products_in_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(innerproduct, "BUCKET_ROWS", 2)
+    monkeypatch.setattr(innerproduct, "BLOCK_QUERIES", 10)
+    draw = np.random.default_rng(6)
+    vectors = np.floor(draw.normal(size=(2000, 6)) * draw.uniform(1, 60, size=(2000, 1)))
+    rows = spark.createDataFrame([(i, v.tolist(), "clash") for i, v in enumerate(vectors)], "vec_id bigint, vector array<double>, length string")
+    found = innerproduct.top_products(rows.select("vec_id", "vector"), rows.where("vec_id % 50 = 0").select("vec_id", "vector"), 3).collect()
+    wanted = set()
+    for q in range(0, 2000, 50):
+        scores = vectors @ vectors[q]
+        best = sorted((i for i in range(2000) if i != q), key=lambda i: (-scores[i], i))[:3]
+        wanted |= {(q, rank + 1, i, int(scores[i])) for rank, i in enumerate(best)}
+    assert {tuple(r) for r in found} == wanted
+
+
 def test_top_products_of_nearly_one_hot_vectors(spark, monkeypatch):
     monkeypatch.setattr(innerproduct, "BUCKET_ROWS", 300)
     draw = np.random.default_rng(5)
