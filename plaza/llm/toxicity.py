@@ -45,7 +45,9 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SIGNS = np.isin(np.arange(256), [ord(c) for c in DISGUISES if ord(c) < 128])
 CLOSING = np.isin(np.arange(256), [33, 34, 44, 46, 58, 59, 63])  # punctuation that may close a word
 MARKS = np.isin(np.arange(256), list(b"!#$%&*+-./:;=?@^_|~"))
-CACHED = 200_000
+CACHED = 100_000
+# Bytes of text looked at together: their hashes take many times that.
+PIECE = 1 << 20
 DOUBLED = re.compile(r"(.)\1+")
 # A word so much rarer (in log-probability) than its form without doubled letters may be a disguise of it.
 RARE = 4.0
@@ -64,7 +66,7 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(27**3, "int64")
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, PIECE):
                 text = "\n".join(t for t in part.column(0).to_pylist() if t)
                 codes = LETTERS[np.frombuffer(f"  {text} ".encode(), "uint8")]
                 total += np.bincount(codes[:-2] * 729 + codes[1:-1] * 27 + codes[2:], minlength=27**3)
@@ -86,7 +88,7 @@ def word_model(docs: DataFrame) -> dict[str, float]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, PIECE):
                 found = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(part.column(0), ""))).flatten().value_counts()
                 words = pc.ascii_trim(found.field("values"), characters="!\"'(),.:;?")
                 plain = pc.match_substring_regex(words, f"^[a-z]{{1,{LONGEST_WORD}}}$")
@@ -265,7 +267,7 @@ def calibration(rows: DataFrame, model: Spelling, shares: np.ndarray, bins: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells_of = WordCells(model)
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, PIECE):
                 level = (evidence(part.column(0), cells_of, shares) * bins).astype("int64")
                 yield pa.RecordBatch.from_arrays([pa.array(level), part.column(1)], ["level", "toxic"])
 
@@ -299,7 +301,7 @@ def toxic_words(rows: DataFrame, model: Spelling) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells_of, total, seen = WordCells(model), np.zeros((2, CELLS), "int32"), False
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, PIECE):
                 toxic = part.column(1).to_numpy()
                 doc, cell = cells_of(part.column(0))
                 pairs, seen = np.unique(doc * CELLS + cell), True
@@ -337,7 +339,7 @@ def scorer(docs: DataFrame, labels: DataFrame, most: int) -> Callable[[Column],
         cells_of = WordCells(model)
         for texts in batches:
             found = [np.zeros(0)]
-            for part in slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), 0):
+            for part in slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), 0, PIECE):
                 level = evidence(part.column(0), cells_of, known)
                 # The evidence itself orders documents of one level.
                 found.append(0.99 * chances[(level * (len(chances) - 1)).astype("int64")] + 0.01 * level)
