@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaza.session import scratch_path
+from plaza.session import settle as settle
 
 # A word is a run of anything but ASCII white space (space, tab, line feeds, form feed, return).
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,17 +19,6 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def settle(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the session's shared scratch folder and return the stored table.
-
-    Every executor can read the files, so later steps neither repeat the work
-    nor depend on the executor that did it.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def partitions(spark: SparkSession) -> int:
     """The number of parts that a shuffle of this session is dealt into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -12,9 +12,9 @@ running sums instead of a loop over rows:
 * **capacity** - a request takes part of a per-key budget and a refused one
   takes nothing (stock); solved by rounds of distributed running sums.
 
-Every round is a distributed job whose result is cut from its lineage with a
-reliable checkpoint in the session's shared checkpoint folder, so a long
-fixpoint stays cheap to plan and an executor loss recomputes one round.
+Every round is a distributed job whose result is stored in the session's shared
+scratch folder and read from there by the next, so a long fixpoint stays cheap
+to plan and an executor loss recomputes one round.
 """
 
 from __future__ import annotations
@@ -26,12 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from plaza.operators.ids import default_buckets, with_bucket
-from plaza.session import cut_lineage
-
-
-def _settle(df: DataFrame, round_no: int) -> DataFrame:
-    """Materialise one round of a fixpoint and start a new lineage from it."""
-    return cut_lineage(df)
+from plaza.session import settle
 
 
 def first_in_group(df: DataFrame, keys: Sequence[str], order: str = "seq", flag: str = "is_first") -> DataFrame:
@@ -89,15 +84,13 @@ def accept_on_two_keys(candidates: DataFrame, key_a: str, key_b: str, order: str
     rows = candidates.select(order, key_a, key_b)
     count_a = rows.groupBy(key_a).agg(F.count(F.lit(1)).alias("_na"))
     count_b = rows.groupBy(key_b).agg(F.count(F.lit(1)).alias("_nb"))
-    counted = _settle(rows.join(count_a, key_a).join(count_b, key_b), 1)
+    counted = settle(rows.join(count_a, key_a).join(count_b, key_b), "counted-requests")
     # A request alone on both keys can neither be blocked nor block anyone.
     alone = counted.where((F.col("_na") == 1) & (F.col("_nb") == 1)).select(order, key_a, key_b)
     remaining = counted.where((F.col("_na") > 1) | (F.col("_nb") > 1)).select(order, key_a, key_b)
     parts: list[DataFrame] = [alone]
-    round_no = 1
     # Each round decides at least the earliest request that is left, so the loop ends.
     while not remaining.isEmpty():
-        round_no += 1
         first_a = remaining.groupBy(key_a).agg(F.min(order).alias("_fa"))
         first_b = remaining.groupBy(key_b).agg(F.min(order).alias("_fb"))
         winner = (F.col(order) == F.col("_fa")) & (F.col(order) == F.col("_fb"))
@@ -105,11 +98,11 @@ def accept_on_two_keys(candidates: DataFrame, key_a: str, key_b: str, order: str
         won_a = flagged.where("_win").select(key_a).withColumn("_ba", F.lit(True))
         won_b = flagged.where("_win").select(key_b).withColumn("_bb", F.lit(True))
         # One materialised table per round: winners, and the rest with whether a winner blocks them.
-        decided = _settle(
+        decided = settle(
             flagged.join(won_a, key_a, "left").join(won_b, key_b, "left").select(
                 order, key_a, key_b, "_win", (F.col("_ba").isNotNull() | F.col("_bb").isNotNull()).alias("_blocked")
             ),
-            round_no,
+            "decided-requests",
         )
         parts.append(decided.where("_win").select(order, key_a, key_b))
         remaining = decided.where(~F.col("_blocked")).select(order, key_a, key_b)
@@ -139,9 +132,7 @@ def fold_capacity(lines: DataFrame, key: str, order: str, qty: str, start: str)
     judged = with_bucket(judged, "_order", default_buckets(lines), "_chunk")
     decided = [judged.where("_fits").select("_order", F.lit(True).alias("_ok"))]
     pending = judged.where(~F.col("_fits")).drop("_fits")
-    round_no = 1
     while not pending.isEmpty():
-        round_no += 1
         fits = F.col("_qty") <= F.col("_left")
         summed = _sum_in_chunks(pending, [key], "_order", F.when(fits, F.col("_qty")), "_cum")
         # The first line past the budget, and what the lines before it take.
@@ -150,7 +141,7 @@ def fold_capacity(lines: DataFrame, key: str, order: str, qty: str, start: str)
         before = F.col("_stop").isNull() | (F.col("_order") < F.col("_stop._order"))
         ok = F.when(~fits | (F.col("_order") == F.col("_stop._order")), False).when(before, True)
         left = F.col("_left") - F.coalesce("_stop.used", F.lit(0))
-        done = _settle(summed.join(stops, key, "left").select(key, "_order", "_qty", "_chunk", left.alias("_left"), ok.alias("_ok")), round_no)
+        done = settle(summed.join(stops, key, "left").select(key, "_order", "_qty", "_chunk", left.alias("_left"), ok.alias("_ok")), "decided-lines")
         decided.append(done.where("_ok IS NOT NULL").select("_order", "_ok"))
         pending = done.where("_ok IS NULL").drop("_ok")
     out = decided[0]

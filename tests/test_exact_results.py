@@ -43,6 +43,12 @@ def test_long_chain_of_clashing_requests(spark):
     assert sorted(r["seq"] for r in accept_on_two_keys(df, "name", "mail").collect()) == wanted
 
 
+def test_a_long_chain_on_two_keys(spark):
+    # Each request shares one key with the one before, so each round decides only two of them.
+    df = spark.createDataFrame([(i, i // 2, (i + 1) // 2) for i in range(24)], "seq long, name long, mail long")
+    assert sorted(r["seq"] for r in accept_on_two_keys(df, "name", "mail").collect()) == list(range(0, 24, 2))
+
+
 @pytest.mark.parametrize("address", ["{}", "file://{}"])
 def test_streams_read_any_address(spark, sf0001, tmp_path, address):
     folder = str(tmp_path)
