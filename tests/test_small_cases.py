@@ -341,3 +341,12 @@ def test_far_off_key_leaves_buckets_even(spark):
     sizes = [r["count"] for r in with_bucket(df, "id", 8).groupBy("_bucket").count().collect()]
     assert len(sizes) > 4 and max(sizes) < 400
     assert [r.row_id for r in number_by_key(df, "id").orderBy("id").collect()] == list(range(1, 1002))
+
+
+def test_sign_ups_that_clash_in_a_long_chain(spark):
+    # Made-up sign-ups: each shares its name or its email with the one before, so every second one is free again.
+    reqs = [{"seq": i, "kind": "register_user", "requested_at": T0, "name": f"name{i // 2}", "email": f"m{(i + 1) // 2}@mail.test"} for i in range(18)]
+    source = {"users": frame(spark, "users", [user(5)]), "requests": frame(spark, "requests", reqs)}
+    found = {r.seq: (r.reason, r.user_id) for r in accounts.register_users(spark, source).collect()}
+    assert [found[i][1] for i in range(0, 18, 2)] == list(range(6, 15))
+    assert all(found[i] == ("username_taken", None) for i in range(1, 18, 2))
