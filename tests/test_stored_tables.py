@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plaza.plans import accounts, changes, friendships, integrity, notifications, posting, quality, replica, retail
-from plaza.sources.catalog import open_tables, read_table
+from plaza.sources.catalog import SCHEMAS, open_tables, read_table
 from plaza.sources.sinks import append_batch, write_tables
 from plaza.streaming import feeds
 
@@ -182,3 +182,21 @@ def test_notifications_of_a_stream_come_once(spark, sf0001, tmp_path):
     ids = sorted(r.notification_id for r in read_table(spark, place, "notifications").collect())
     assert ids == list(range(41, 42 + n))
     assert os.path.isdir(place)
+
+
+def test_posts_are_told_to_very_many_friends(spark, tmp_path):
+    # Made-up people: person 0 has 600 friends and posts twice, person 1 has one friend and posts between.
+    source, place = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.range(601).select(F.col("id").alias("user_id"), F.concat(F.lit("Person "), "id").alias("full_name")).write.parquet(f"{source}/users.parquet")
+    edges = spark.range(1, 601).select(F.lit(0).cast("long").alias("user_id"), F.col("id").alias("friend_id"), F.lit("accepted").alias("status"))
+    edges.write.parquet(f"{source}/friends.parquet")
+    spark.createDataFrame([], SCHEMAS["posts"]).write.parquet(f"{source}/posts.parquet")
+    posts = [(seq, "insert", "post", None, None, (seq, who, None, None, None, None)) for seq, who in ((1, 0), (2, 1), (3, 0))]
+    spark.createDataFrame(posts, SCHEMAS["change_feed"]).write.parquet(f"{source}/change_feed.parquet")
+    found = feeds.stream_notifications(spark, source, output=place)
+    told = [(1, i) for i in range(1, 601)] + [(2, 0)] + [(3, i) for i in range(1, 601)]
+    assert sorted((r.seq, r.user_id) for r in found.collect()) == told
+    stored = read_table(spark, place, "notifications").orderBy("notification_id").collect()
+    assert [(r.notification_id, r.user_id) for r in stored] == [(n, i) for n, (_, i) in enumerate(told, 1)]
+    # What is kept about the changes grows with them, not with those told.
+    assert sorted(map(tuple, read_table(spark, place, "notified").collect())) == [(1, 1), (2, 601), (3, 602)]
