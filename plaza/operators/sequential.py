@@ -80,11 +80,15 @@ def accept_on_two_keys(candidates: DataFrame, key_a: str, key_b: str, order: str
     request shares either key. Each round accepts every remaining request that
     is the earliest on both of its keys (nothing earlier can still block it),
     then drops the requests those block. Returns the accepted rows.
+
+    Keys can be as many as requests, so joins on them deal out both sides; the
+    size of the stored rounds' files would let Spark send far larger tables
+    through the driver.
     """
     rows = candidates.select(order, key_a, key_b)
     count_a = rows.groupBy(key_a).agg(F.count(F.lit(1)).alias("_na"))
     count_b = rows.groupBy(key_b).agg(F.count(F.lit(1)).alias("_nb"))
-    counted = settle(rows.join(count_a, key_a).join(count_b, key_b), "counted-requests")
+    counted = settle(rows.join(count_a.hint("merge"), key_a).join(count_b.hint("merge"), key_b), "counted-requests")
     # A request alone on both keys can neither be blocked nor block anyone.
     alone = counted.where((F.col("_na") == 1) & (F.col("_nb") == 1)).select(order, key_a, key_b)
     remaining = counted.where((F.col("_na") > 1) | (F.col("_nb") > 1)).select(order, key_a, key_b)
@@ -94,12 +98,12 @@ def accept_on_two_keys(candidates: DataFrame, key_a: str, key_b: str, order: str
         first_a = remaining.groupBy(key_a).agg(F.min(order).alias("_fa"))
         first_b = remaining.groupBy(key_b).agg(F.min(order).alias("_fb"))
         winner = (F.col(order) == F.col("_fa")) & (F.col(order) == F.col("_fb"))
-        flagged = remaining.join(first_a, key_a).join(first_b, key_b).withColumn("_win", winner)
+        flagged = remaining.join(first_a.hint("merge"), key_a).join(first_b.hint("merge"), key_b).withColumn("_win", winner)
         won_a = flagged.where("_win").select(key_a).withColumn("_ba", F.lit(True))
         won_b = flagged.where("_win").select(key_b).withColumn("_bb", F.lit(True))
         # One materialised table per round: winners, and the rest with whether a winner blocks them.
         decided = settle(
-            flagged.join(won_a, key_a, "left").join(won_b, key_b, "left").select(
+            flagged.join(won_a.hint("merge"), key_a, "left").join(won_b.hint("merge"), key_b, "left").select(
                 order, key_a, key_b, "_win", (F.col("_ba").isNotNull() | F.col("_bb").isNotNull()).alias("_blocked")
             ),
             "decided-requests",

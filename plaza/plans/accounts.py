@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plaza.functions.text import folded
 from plaza.operators.sequential import accept_on_two_keys, first_in_group
 from plaza.plans.orders import first_reason, flag_known, next_ids, outcomes, requests_of
-from plaza.session import cut_lineage, scratch_path
+from plaza.session import cut_lineage, scratch_path, settle
 from plaza.sources.catalog import Source, open_tables
 from plaza.sources.sinks import write_tables
 
@@ -25,12 +25,18 @@ USERNAME_BAD_CHAR = "[^A-Za-z0-9_]"
 
 
 def _with_taken_flags(t, reqs: DataFrame) -> DataFrame:
+    """Add whether a user already has the name or the email.
+
+    The users' names are dealt out with the requests, never sent whole through
+    the driver: Spark would judge them by their files, which are many times
+    smaller than the names in memory.
+    """
     reqs = reqs.withColumn("_nk", folded("name")).withColumn("_ek", folded("email"))
     names = t.users.select(folded("username").alias("_nk")).where(F.col("_nk").isNotNull()).distinct()
     emails = t.users.select(folded("email").alias("_ek")).where(F.col("_ek").isNotNull()).distinct()
     return (
-        reqs.join(names.withColumn("_name_exists", F.lit(True)), "_nk", "left")
-        .join(emails.withColumn("_email_exists", F.lit(True)), "_ek", "left")
+        reqs.join(names.withColumn("_name_exists", F.lit(True)).hint("merge"), "_nk", "left")
+        .join(emails.withColumn("_email_exists", F.lit(True)).hint("merge"), "_ek", "left")
         .fillna(False, ["_name_exists", "_email_exists"])
     )
 
@@ -47,7 +53,7 @@ def _decide_accounts(t, reqs: DataFrame, static_reason) -> DataFrame:
     accepted = accept_on_two_keys(candidates, "_nk", "_ek")
     name_owner = accepted.select("_nk", F.col("seq").alias("_name_seq"))
     email_owner = accepted.select("_ek", F.col("seq").alias("_email_seq"))
-    decided = reqs.join(name_owner, "_nk", "left").join(email_owner, "_ek", "left")
+    decided = reqs.join(name_owner.hint("merge"), "_nk", "left").join(email_owner.hint("merge"), "_ek", "left")
     name_taken = F.col("_name_exists") | (F.col("_name_seq") < F.col("seq"))
     email_taken = F.col("_email_exists") | (F.col("_email_seq") < F.col("seq"))
     return decided.withColumn(
@@ -79,7 +85,7 @@ def _new_users(decided: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _run_accounts(t, kind: str, static_reason, output: str | None, log: bool) -> DataFrame:
-    reqs = _with_taken_flags(t, requests_of(t, kind).select("seq", "requested_at", "name", "email"))
+    reqs = settle(_with_taken_flags(t, requests_of(t, kind).select("seq", "requested_at", "name", "email")), "account-requests")
     decided = cut_lineage(_decide_accounts(t, reqs, static_reason))
     ids = next_ids(decided.where(F.col("reason").isNull()).select("seq"), t.users, "user_id", "user_id")
     result = outcomes(decided.join(ids, "seq", "left"), "user_id")

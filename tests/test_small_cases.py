@@ -13,6 +13,7 @@ from plaza.operators.sequential import running_sum
 from plaza.operators.topk import top_n_per_group
 from plaza.plans import accounts, changes, friendships, orders, posting, social, tables
 from plaza.sources.catalog import schema_of
+from plaza.sources.sinks import with_defaults
 
 T0 = dt.datetime(2025, 1, 1, 12, 0, 0)
 
@@ -350,3 +351,19 @@ def test_sign_ups_that_clash_in_a_long_chain(spark):
     found = {r.seq: (r.reason, r.user_id) for r in accounts.register_users(spark, source).collect()}
     assert [found[i][1] for i in range(0, 18, 2)] == list(range(6, 15))
     assert all(found[i] == ("username_taken", None) for i in range(1, 18, 2))
+
+
+def test_sign_ups_beside_many_users_send_no_table_through_the_driver(spark):
+    users = spark.range(1, 30001).select(
+        F.col("id").alias("user_id"), F.concat(F.lit("name"), "id").alias("username"), F.concat("id", F.lit("@mail.test")).alias("email")
+    )
+    # Made-up sign-ups: of a known name, of a known email in other letters, and a new one.
+    reqs = [("NAME7", "a@mail.test"), ("b", "8@MAIL.test"), ("c", "c@mail.test")]
+    reqs = [{"seq": i, "kind": "register_user", "requested_at": T0, "name": name, "email": email} for i, (name, email) in enumerate(reqs)]
+    source = {"users": with_defaults(users, "users"), "requests": frame(spark, "requests", reqs)}
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "2m")
+    try:
+        found = {r.seq: (r.reason, r.user_id) for r in accounts.register_users(spark, source).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found == {0: ("username_taken", None), 1: ("email_taken", None), 2: (None, 30001)}
