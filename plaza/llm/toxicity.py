@@ -47,7 +47,7 @@ CLOSING = np.isin(np.arange(256), [33, 34, 44, 46, 58, 59, 63])  # punctuation t
 MARKS = np.isin(np.arange(256), list(b"!#$%&*+-./:;=?@^_|~"))
 CACHED = 100_000
 # Bytes of text looked at together: their hashes take many times that.
-PIECE = 1 << 20
+PIECE = 1 << 18
 DOUBLED = re.compile(r"(.)\1+")
 # A word so much rarer (in log-probability) than its form without doubled letters may be a disguise of it.
 RARE = 4.0
@@ -332,18 +332,18 @@ def scorer(docs: DataFrame, labels: DataFrame, most: int) -> Callable[[Column],
     telling = np.flatnonzero(shares > 0.02)
     values = shares[telling]
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = np.zeros(CELLS, "float32")
         known[telling] = values
         cells_of = WordCells(model)
         for texts in batches:
             found = [np.zeros(0)]
-            for part in slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), 0, PIECE):
+            for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0, PIECE):
                 level = evidence(part.column(0), cells_of, known)
                 # The evidence itself orders documents of one level.
                 found.append(0.99 * chances[(level * (len(chances) - 1)).astype("int64")] + 0.01 * level)
-            yield pd.Series(np.concatenate(found))
+            yield pa.array(np.concatenate(found))
 
     return score
 
